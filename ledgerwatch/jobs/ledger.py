@@ -32,43 +32,49 @@ def ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Alerts of the three default rules, windowing single postings (not days).
 DEFAULT_RULE_ALERTS_SQL = """
 WITH base AS (
-  SELECT account_id, value_date, cheque_no, withdrawal, deposit, balance
+  SELECT {keys}, value_date, cheque_no, withdrawal, deposit, balance
   FROM {ledger} WHERE value_date IS NOT NULL
 ),
 metrics AS (
-  SELECT account_id, value_date,
+  SELECT {keys}, value_date,
     min(balance) OVER w20 AS min20,
     sum(deposit) OVER w30 AS dep30,
     sum(withdrawal) OVER w30 AS wd30
   FROM base
-  WINDOW w20 AS (PARTITION BY account_id ORDER BY value_date
+  WINDOW w20 AS (PARTITION BY {keys} ORDER BY value_date
                  RANGE BETWEEN INTERVAL 20 DAYS PRECEDING AND CURRENT ROW),
-         w30 AS (PARTITION BY account_id ORDER BY value_date
+         w30 AS (PARTITION BY {keys} ORDER BY value_date
                  RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW)
 ),
 cheque_metrics AS (
-  SELECT account_id, value_date, count(*) OVER w20 AS chq20
+  SELECT {keys}, value_date, count(*) OVER w20 AS chq20
   FROM base WHERE cheque_no IS NOT NULL
-  WINDOW w20 AS (PARTITION BY account_id ORDER BY value_date
+  WINDOW w20 AS (PARTITION BY {keys} ORDER BY value_date
                  RANGE BETWEEN INTERVAL 20 DAYS PRECEDING AND CURRENT ROW)
 ),
 alerts AS (
-  SELECT DISTINCT account_id, value_date, 'account_balance' AS rule_id FROM metrics WHERE min20 >= 1000000
+  SELECT DISTINCT {keys}, value_date, 'account_balance' AS rule_id FROM metrics WHERE min20 >= 1000000
   UNION ALL
-  SELECT DISTINCT account_id, value_date, 'cheques' AS rule_id FROM cheque_metrics WHERE chq20 >= 5
+  SELECT DISTINCT {keys}, value_date, 'cheques' AS rule_id FROM cheque_metrics WHERE chq20 >= 5
   UNION ALL
-  SELECT DISTINCT account_id, value_date, 'in_out_behaviour' AS rule_id FROM metrics
+  SELECT DISTINCT {keys}, value_date, 'in_out_behaviour' AS rule_id FROM metrics
   WHERE dep30 + wd30 >= 100000000
     AND ((wd30 > 0 AND dep30 * 100 >= wd30 * 99) OR (wd30 < 0 AND dep30 * 100 <= wd30 * 99))
 )
-SELECT account_id, value_date, rule_id FROM alerts
+SELECT {keys}, value_date, rule_id FROM alerts
 WHERE value_date BETWEEN DATE '{start}' AND DATE '{end}'
 """
 
-MONITOR_PERIOD_SQL = DEFAULT_RULE_ALERTS_SQL.format(ledger="ledger_entries", start=PERIOD_START, end=PERIOD_END)
-MONITOR_DATE_SQL = DEFAULT_RULE_ALERTS_SQL.format(ledger="ledger_entries", start="2023-06-14", end="2023-06-14")
-MONITOR_TODAY_SQL = DEFAULT_RULE_ALERTS_SQL.format(ledger="ledger_entries", start=TODAY, end=TODAY)
-MONITOR_HISTORY_SQL = DEFAULT_RULE_ALERTS_SQL.format(ledger="ledger_entries", start="1900-01-01", end=TODAY)
+
+def default_rule_alerts_sql(ledger: str, start: object, end: object, keys: str = "account_id") -> str:
+    """DEFAULT_RULE_ALERTS_SQL over the relation `ledger` for days in [start, end]."""
+    return DEFAULT_RULE_ALERTS_SQL.format(ledger=ledger, start=start, end=end, keys=keys)
+
+
+MONITOR_PERIOD_SQL = default_rule_alerts_sql("ledger_entries", PERIOD_START, PERIOD_END)
+MONITOR_DATE_SQL = default_rule_alerts_sql("ledger_entries", "2023-06-14", "2023-06-14")
+MONITOR_TODAY_SQL = default_rule_alerts_sql("ledger_entries", TODAY, TODAY)
+MONITOR_HISTORY_SQL = default_rule_alerts_sql("ledger_entries", "1900-01-01", TODAY)
 
 
 def _one_rule_sql(rule_id: str) -> str:

@@ -278,18 +278,21 @@ def score_rules(
     rules: Sequence[RuleSpec] = DEFAULT_RULES,
     start: date | None = None,
     end: date | None = None,
+    keys: Sequence[str] = (ACCOUNT,),
 ) -> DataFrame:
     """Alerts of all `rules` on days in [start, end]: account_id, value_date, rule_id.
 
     Earlier history inside the look-back counts; later rows do not matter and
-    are not read. An account-day meeting two rules gives two rows.
+    are not read. An account-day meeting two rules gives two rows. `keys`
+    may add columns in front of the account (for example a data scope) that
+    windows are partitioned by as well.
     """
     _check_rules(rules)
     rows = restrict_dates(ledger, lookback_start(start, rules), end)
-    metrics = with_rule_metrics(daily_measures(rows, rules), rules)
+    metrics = with_rule_metrics(daily_measures(rows, rules, keys=keys), rules, keys=keys)
     flag_columns = [f"_flag{i}" for i in range(len(rules))]
-    flagged = metrics.select(ACCOUNT, VALUE_DATE, *[rule_condition(r).alias(f) for r, f in zip(rules, flag_columns)])
-    return explode_alerts(flagged.where(in_period(start, end)), [r.rule_id for r in rules], flag_columns)
+    flagged = metrics.select(*keys, VALUE_DATE, *[rule_condition(r).alias(f) for r, f in zip(rules, flag_columns)])
+    return explode_alerts(flagged.where(in_period(start, end)), [r.rule_id for r in rules], flag_columns, keys)
 
 
 def score_rule(ledger: DataFrame, rule: RuleSpec, start: date | None = None, end: date | None = None) -> DataFrame:

@@ -57,12 +57,13 @@ def rename_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(mapping)
 
 
-def prepare_ledger(statements: DataFrame) -> DataFrame:
+def prepare_ledger(statements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean an all-text statement table into the typed ledger, keeping every row.
 
     Accepts export headers or our snake_case names. Accounts lose apostrophes
     and surrounding spaces; amounts are read as European decimals; dates must
     be d-MMM-yy; a blank cheque cell is no cheque. Unreadable values are NULL.
+    Columns named in `keep` (such as export_file) are carried along at the end.
     """
     s = rename_columns(statements)
     return s.select(
@@ -74,6 +75,7 @@ def prepare_ledger(statements: DataFrame) -> DataFrame:
         parse_amount("withdrawal_amt").alias("withdrawal"),
         parse_amount("deposit_amt").alias("deposit"),
         parse_amount("balance_amt").alias("balance"),
+        *keep,
     )
 
 
@@ -82,13 +84,15 @@ def load_ledger(spark: SparkSession, path: str) -> DataFrame:
     return prepare_ledger(read_statements(spark, path))
 
 
-def render_statement_lines(ledger: DataFrame) -> DataFrame:
+def render_statement_lines(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Render typed ledger rows as export text, the inverse of cleaning.
 
     Loading the result again gives back the ledger exactly for value and
-    booking dates in 2000-2099 (two-digit years).
+    booking dates in 2000-2099 (two-digit years). Columns named in `keep`
+    are carried along in front.
     """
     return ledger.select(
+        *keep,
         format_account_no(F.col("account_id")).alias("account_no"),
         format_statement_date(F.col("booking_date")).alias("txn_date"),
         F.col("details"),
