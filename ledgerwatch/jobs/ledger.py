@@ -244,3 +244,239 @@ def rolling_cheque_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_flow_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 30-day deposits, withdrawals, turnover and ratio, per account and posting day."""
     return windows.rolling_flow_sums(ledger_entries(spark, tables_dir), 30)
+
+
+# ---------------------------------------------------------------------------
+# Reports over alerts and the ledger.
+
+ALERTS_BY_RULE_MONTH_SQL = f"""
+SELECT strftime(value_date, '%Y-%m') AS year_month, rule_id, count(*) AS alert_count,
+       count(DISTINCT coalesce(account_id, chr(0) || 'null')) AS accounts
+FROM ({MONITOR_HISTORY_SQL}) GROUP BY 1, 2
+"""
+
+ALERT_ROLLUP_MONTH_RULE_SQL = f"""
+SELECT strftime(value_date, '%Y-%m') AS year_month, rule_id, count(*) AS alert_count
+FROM ({MONITOR_HISTORY_SQL}) GROUP BY CUBE (1, 2)
+"""
+
+DAILY_ALERT_COUNTS_SQL = f"""
+SELECT value_date, count(*) AS total,
+  count(*) FILTER (WHERE rule_id = 'account_balance') AS account_balance,
+  count(*) FILTER (WHERE rule_id = 'cheques') AS cheques,
+  count(*) FILTER (WHERE rule_id = 'in_out_behaviour') AS in_out_behaviour
+FROM ({MONITOR_PERIOD_SQL}) GROUP BY value_date
+"""
+
+TOP_ALERTING_ACCOUNTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY alert_count DESC, account_id ASC NULLS LAST) AS INT) AS rank,
+       account_id, alert_count, alert_days
+FROM (SELECT account_id, count(*) AS alert_count, count(DISTINCT value_date) AS alert_days
+      FROM ({MONITOR_PERIOD_SQL}) GROUP BY account_id)
+ORDER BY alert_count DESC, account_id ASC NULLS LAST LIMIT 100
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH a AS (
+  SELECT *, CASE WHEN date_diff('day', lag(value_date) OVER w, value_date) <= 7 THEN 0 ELSE 1 END AS starts
+  FROM ({MONITOR_HISTORY_SQL}) WINDOW w AS (PARTITION BY account_id, rule_id ORDER BY value_date)
+),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY account_id, rule_id ORDER BY value_date) AS episode FROM a)
+SELECT account_id, rule_id, min(value_date) AS first_day, max(value_date) AS last_day, count(*) AS alert_days
+FROM e GROUP BY account_id, rule_id, episode
+"""
+
+ACCOUNT_ALERT_PROFILE_SQL = f"""
+WITH act AS (
+  SELECT account_id, count(DISTINCT value_date) AS posting_days
+  FROM ledger_entries WHERE value_date IS NOT NULL GROUP BY account_id
+),
+al AS (
+  SELECT account_id,
+    count(*) FILTER (WHERE rule_id = 'account_balance') AS alerts_balance,
+    count(*) FILTER (WHERE rule_id = 'cheques') AS alerts_cheques,
+    count(*) FILTER (WHERE rule_id = 'in_out_behaviour') AS alerts_in_out,
+    min(value_date) AS first_alert, max(value_date) AS last_alert
+  FROM ({MONITOR_HISTORY_SQL}) GROUP BY account_id
+)
+SELECT act.account_id, posting_days, coalesce(alerts_balance, 0) AS alerts_balance,
+       coalesce(alerts_cheques, 0) AS alerts_cheques, coalesce(alerts_in_out, 0) AS alerts_in_out,
+       first_alert, last_alert
+FROM act LEFT JOIN al ON act.account_id IS NOT DISTINCT FROM al.account_id
+"""
+
+RULE_OVERLAP_PAIRS_SQL = f"""
+WITH f AS (
+  SELECT account_id, value_date,
+    bool_or(rule_id = 'account_balance') AS ab, bool_or(rule_id = 'cheques') AS ch,
+    bool_or(rule_id = 'in_out_behaviour') AS io
+  FROM ({MONITOR_PERIOD_SQL}) GROUP BY account_id, value_date
+)
+SELECT 'account_balance' AS rule_a, 'cheques' AS rule_b, count(*) FILTER (WHERE ab AND ch) AS both,
+       count(*) FILTER (WHERE ab AND NOT ch) AS only_a, count(*) FILTER (WHERE ch AND NOT ab) AS only_b FROM f
+UNION ALL
+SELECT 'account_balance', 'in_out_behaviour', count(*) FILTER (WHERE ab AND io),
+       count(*) FILTER (WHERE ab AND NOT io), count(*) FILTER (WHERE io AND NOT ab) FROM f
+UNION ALL
+SELECT 'cheques', 'in_out_behaviour', count(*) FILTER (WHERE ch AND io),
+       count(*) FILTER (WHERE ch AND NOT io), count(*) FILTER (WHERE io AND NOT ch) FROM f
+"""
+
+MONTHLY_ACCOUNT_FLOWS_SQL = """
+SELECT account_id, strftime(value_date, '%Y-%m') AS year_month, count(*) AS postings,
+       sum(deposit) AS deposits, sum(withdrawal) AS withdrawals, count(cheque_no) AS cheques,
+       min(balance) AS min_balance, max(balance) AS max_balance
+FROM ledger_entries WHERE value_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CHEQUE_NUMBER_REUSE_SQL = """
+SELECT account_id, cheque_no, count(*) AS uses, min(value_date) AS first_date, max(value_date) AS last_date
+FROM ledger_entries WHERE cheque_no IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+FUTURE_DATED_ENTRIES_SQL = f"""
+SELECT account_id, count(*) AS rows, min(value_date) AS earliest, max(value_date) AS latest
+FROM ledger_entries WHERE value_date > DATE '{TODAY}' GROUP BY 1
+"""
+
+
+def alerts_by_rule_month(spark: SparkSession, tables_dir: str, today: date = TODAY) -> DataFrame:
+    """History alerts and alerting accounts per month and rule."""
+    return reports.alerts_by_rule_month(monitor_history(spark, tables_dir, today))
+
+
+def alert_rollup_month_rule(spark: SparkSession, tables_dir: str, today: date = TODAY) -> DataFrame:
+    """History alert counts per month and rule, with subtotals and a grand total."""
+    return reports.alert_rollup_month_rule(monitor_history(spark, tables_dir, today))
+
+
+def daily_alert_counts(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Alerts per day of the period with each rule's count."""
+    return reports.daily_alert_counts(monitor_period(spark, tables_dir, start, end))
+
+
+def top_alerting_accounts(
+    spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END, k: int = 100
+) -> DataFrame:
+    """The k accounts with most alerts in the period."""
+    return reports.top_alerting_accounts(monitor_period(spark, tables_dir, start, end), k)
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str, today: date = TODAY, gap_days: int = 7) -> DataFrame:
+    """History alerts merged into episodes per account and rule."""
+    return reports.alert_episodes(monitor_history(spark, tables_dir, today), gap_days)
+
+
+def account_alert_profile(spark: SparkSession, tables_dir: str, today: date = TODAY) -> DataFrame:
+    """Per account: posting days and history alerts per rule."""
+    return reports.account_alert_profile(ledger_entries(spark, tables_dir), monitor_history(spark, tables_dir, today))
+
+
+def rule_overlap_pairs(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """How often pairs of default rules alert on the same account and day."""
+    return reports.rule_overlap_pairs(monitor_period(spark, tables_dir, start, end))
+
+
+def monthly_account_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly postings, money in and out, cheques and balance range per account."""
+    return reports.monthly_account_flows(ledger_entries(spark, tables_dir))
+
+
+def cheque_number_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheque numbers posted more than once on one account."""
+    return reports.cheque_number_reuse(ledger_entries(spark, tables_dir))
+
+
+def future_dated_entries(spark: SparkSession, tables_dir: str, today: date = TODAY) -> DataFrame:
+    """Rows value-dated after the run day, per account."""
+    return reports.future_dated_entries(ledger_entries(spark, tables_dir), today)
+
+
+# ---------------------------------------------------------------------------
+# What-if analyses.
+
+THRESHOLD_SWEEP_BALANCE_SQL = f"""
+WITH base AS (SELECT * FROM ledger_entries WHERE value_date IS NOT NULL),
+m AS (
+  SELECT DISTINCT account_id, value_date,
+    min(balance) OVER (PARTITION BY account_id ORDER BY value_date RANGE BETWEEN INTERVAL 10 DAYS PRECEDING AND CURRENT ROW) AS m10,
+    min(balance) OVER (PARTITION BY account_id ORDER BY value_date RANGE BETWEEN INTERVAL 20 DAYS PRECEDING AND CURRENT ROW) AS m20,
+    min(balance) OVER (PARTITION BY account_id ORDER BY value_date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW) AS m30,
+    min(balance) OVER (PARTITION BY account_id ORDER BY value_date RANGE BETWEEN INTERVAL 60 DAYS PRECEDING AND CURRENT ROW) AS m60
+  FROM base
+),
+p AS (SELECT * FROM m WHERE value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'),
+grid AS (
+  SELECT CAST(t AS DECIMAL(18,2)) AS threshold, CAST(n AS INT) AS lookback_days
+  FROM (VALUES (250000), (500000), (1000000), (2000000), (5000000)) ts(t), (VALUES (10), (20), (30), (60)) ns(n)
+)
+SELECT threshold, lookback_days, (
+  SELECT count(*) FROM p WHERE CASE lookback_days WHEN 10 THEN m10 WHEN 20 THEN m20 WHEN 30 THEN m30 ELSE m60 END >= threshold
+) AS alerts FROM grid
+"""
+
+LOOKBACK_SWEEP_CHEQUES_SQL = f"""
+WITH c AS (SELECT account_id, value_date FROM ledger_entries WHERE cheque_no IS NOT NULL AND value_date IS NOT NULL),
+days AS (SELECT DISTINCT account_id, value_date FROM c WHERE value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'),
+grid AS (SELECT CAST(n AS INT) AS lookback_days, CAST(k AS INT) AS min_count FROM range(5, 31) r(n), range(3, 9) s(k)),
+counts AS (
+  SELECT d.account_id, d.value_date, g.lookback_days,
+    (SELECT count(*) FROM c WHERE c.account_id IS NOT DISTINCT FROM d.account_id
+       AND c.value_date BETWEEN d.value_date - g.lookback_days AND d.value_date) AS n
+  FROM days d, (SELECT DISTINCT lookback_days FROM grid) g
+)
+SELECT g.lookback_days, g.min_count,
+  (SELECT count(*) FROM counts WHERE counts.lookback_days = g.lookback_days AND n >= g.min_count) AS alerts
+FROM grid g
+"""
+
+CALIBRATE_BALANCE_THRESHOLD_SQL = f"""
+WITH base AS (SELECT * FROM ledger_entries WHERE value_date IS NOT NULL),
+m AS (
+  SELECT DISTINCT account_id, value_date, min(balance) OVER (PARTITION BY account_id ORDER BY value_date
+         RANGE BETWEEN INTERVAL 20 DAYS PRECEDING AND CURRENT ROW) AS m20
+  FROM base
+),
+p AS (SELECT m20 FROM m WHERE value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}' AND m20 IS NOT NULL),
+grid AS (SELECT CAST(i * 10000 AS DECIMAL(18,2)) AS t FROM range(0, 100001) r(i)),
+counted AS (
+  SELECT t, (SELECT count(*) FROM p WHERE m20 >= t) AS alerts FROM grid
+)
+SELECT min(t) AS threshold, arg_min(alerts, t) AS alerts FROM counted WHERE alerts <= 10000
+"""
+
+
+def threshold_sweep_balance(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Balance-rule alert counts over a grid of thresholds and look-backs."""
+    return whatif.threshold_sweep_balance(ledger_entries(spark, tables_dir), start, end)
+
+
+def lookback_sweep_cheques(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Cheque-rule alert counts for look-backs 5-30 and minimum counts 3-8."""
+    return whatif.lookback_sweep_cheques(ledger_entries(spark, tables_dir), start, end)
+
+
+def calibrate_balance_threshold(
+    spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END, budget: int = 10_000
+) -> DataFrame:
+    """Lowest balance threshold keeping the period's alerts within the budget."""
+    return whatif.calibrate_balance_threshold(ledger_entries(spark, tables_dir), start, end, budget)
+
+
+# ---------------------------------------------------------------------------
+# Approximate aggregates.
+
+
+def approx_alerting_accounts_per_month(spark: SparkSession, tables_dir: str, today: date = TODAY) -> DataFrame:
+    """Estimated distinct alerting accounts per month of history."""
+    return approx.approx_alerting_accounts_per_month(monitor_history(spark, tables_dir, today))
+
+
+def approx_turnover_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of each account's daily turnover."""
+    return approx.approx_turnover_percentiles(ledger_entries(spark, tables_dir))
+
+
+def approx_heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Accounts with at least 1% of all postings, from one bounded-memory pass."""
+    return approx.approx_heavy_accounts(ledger_entries(spark, tables_dir), share)
