@@ -480,3 +480,140 @@ def approx_turnover_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Accounts with at least 1% of all postings, from one bounded-memory pass."""
     return approx.approx_heavy_accounts(ledger_entries(spark, tables_dir), share)
+
+
+# ---------------------------------------------------------------------------
+# Tables written by jobs (below the session's shared checkpoint folder).
+
+PUBLISH_LEDGER_BY_MONTH_SQL = """
+SELECT strftime(value_date, '%Y-%m') AS year_month, count(*) AS rows FROM ledger_entries GROUP BY 1
+"""
+
+# Successive runs merged into the alert table: two overlapping half years, then
+# the first quarter again (a re-run that must leave the table as it is).
+MERGE_RUNS = (
+    (date(2023, 1, 1), date(2023, 6, 30)),
+    (date(2023, 4, 1), date(2023, 12, 31)),
+    (date(2023, 1, 1), date(2023, 3, 31)),
+)
+
+MERGE_ALERTS_TABLE_SQL = "SELECT account_id, value_date, rule_id, min(first_run) AS first_run FROM (" + " UNION ALL ".join(
+    f"SELECT *, DATE '{s}' AS first_run FROM ({default_rule_alerts_sql('ledger_entries', s, e)})" for s, e in MERGE_RUNS
+) + ") GROUP BY account_id, value_date, rule_id"
+
+
+def account_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per account and day feature table of the default rules' metrics; return it."""
+    from ledgerwatch.plans.tables import write_feature_table
+    from ledgerwatch.sources.storage import new_table_dir
+    from ledgerwatch.sources.tables import VersionedTable
+
+    table = VersionedTable(spark, new_table_dir(spark, "account-daily-metrics"))
+    return write_feature_table(ledger_entries(spark, tables_dir), table)
+
+
+def publish_ledger_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the ledger partitioned by value-date month; rows per published month."""
+    from ledgerwatch.plans.tables import publish_ledger_by_month as publish
+    from ledgerwatch.sources.storage import new_table_dir
+    from ledgerwatch.sources.tables import VersionedTable
+
+    table = VersionedTable(spark, new_table_dir(spark, "ledger-by-month"))
+    return publish(ledger_entries(spark, tables_dir), table)
+
+
+def merge_alerts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge successive period runs into one alert table keyed by account, day and rule."""
+    from ledgerwatch.plans.tables import merge_alert_runs
+    from ledgerwatch.sources.storage import new_table_dir
+    from ledgerwatch.sources.tables import VersionedTable
+
+    table = VersionedTable(spark, new_table_dir(spark, "alerts"))
+    return merge_alert_runs(ledger_entries(spark, tables_dir), table, MERGE_RUNS)
+
+
+# ---------------------------------------------------------------------------
+# The rule catalogue.
+
+VALIDATE_RULE_SPECS_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY rule_id) AS n FROM rule_specs)
+SELECT rule_id, enabled, len(problems) = 0 AS valid, problems FROM (
+  SELECT rule_id, enabled, list_filter([
+    CASE WHEN n > 1 THEN 'duplicate_rule_id' END,
+    CASE WHEN metric IN ('min_balance', 'in_out') AND threshold_amount IS NULL THEN 'missing_threshold_amount' END,
+    CASE WHEN metric = 'txn_count' AND threshold_count IS NULL THEN 'missing_threshold_count' END,
+    CASE WHEN metric = 'in_out' AND threshold_ratio IS NULL THEN 'missing_threshold_ratio' END,
+    CASE WHEN window_days < 0 THEN 'negative_window_days' END,
+    CASE WHEN metric IS NULL OR metric NOT IN ('min_balance', 'txn_count', 'in_out') THEN 'unknown_metric' END,
+    CASE WHEN transaction_type IS NOT NULL AND transaction_type <> 'CHQ' THEN 'unknown_transaction_type' END
+  ], lambda x: x IS NOT NULL) AS problems FROM c)
+"""
+
+# Every enabled catalogue rule, windowing single postings with a range join.
+SCORE_RULE_CATALOG_SQL = f"""
+WITH rules AS (SELECT * FROM rule_specs WHERE enabled),
+base AS (SELECT * FROM ledger_entries WHERE value_date IS NOT NULL),
+kept AS (
+  SELECT r.rule_id, b.account_id, b.value_date, b.balance, b.deposit, b.withdrawal
+  FROM rules r JOIN base b ON r.transaction_type IS NULL OR b.cheque_no IS NOT NULL
+),
+days AS (
+  SELECT DISTINCT rule_id, account_id, value_date FROM kept
+  WHERE value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'
+),
+m AS (
+  SELECT d.rule_id, d.account_id, d.value_date, min(k.balance) AS mb, count(*) AS n,
+         sum(k.deposit) AS dep, sum(k.withdrawal) AS wd
+  FROM days d JOIN rules r USING (rule_id)
+  JOIN kept k ON k.rule_id = d.rule_id AND k.account_id IS NOT DISTINCT FROM d.account_id
+   AND k.value_date BETWEEN d.value_date - coalesce(r.window_days, 0) AND d.value_date
+  GROUP BY d.rule_id, d.account_id, d.value_date
+)
+SELECT m.account_id, m.value_date, m.rule_id FROM m JOIN rules r USING (rule_id)
+WHERE CASE r.metric
+  WHEN 'min_balance' THEN mb >= r.threshold_amount
+  WHEN 'txn_count' THEN n >= r.threshold_count
+  ELSE dep + wd >= r.threshold_amount
+       AND ((wd > 0 AND dep >= r.threshold_ratio * wd) OR (wd < 0 AND dep <= r.threshold_ratio * wd))
+END
+"""
+
+
+def validate_rule_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every catalogue rule: known metric, needed thresholds, sane window and type."""
+    from ledgerwatch.operators.catalog import validate_rule_specs as validate
+
+    return validate(read_table(spark, tables_dir, "rule_specs"))
+
+
+def score_rule_catalog(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Alerts of every enabled catalogue rule over the period, scored in one pass."""
+    from ledgerwatch.operators.catalog import catalogue_rules
+
+    specs = catalogue_rules(read_table(spark, tables_dir, "rule_specs"))
+    return rules.score_rules(ledger_entries(spark, tables_dir), specs, start, end)
+
+
+# ---------------------------------------------------------------------------
+# Account behaviour.
+
+
+def balance_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings whose supplied balance breaks the chain of previous balance plus movement."""
+    from ledgerwatch.plans.behaviour import balance_continuity_check as check
+
+    return check(ledger_entries(spark, tables_dir))
+
+
+def daily_flow_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-days with turnover far outside the account's previous 90 days."""
+    from ledgerwatch.plans.behaviour import daily_flow_anomalies as anomalies
+
+    return anomalies(ledger_entries(spark, tables_dir))
+
+
+def account_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segment of every account from its monthly flows."""
+    from ledgerwatch.plans.behaviour import account_behaviour_clusters as clusters
+
+    return clusters(ledger_entries(spark, tables_dir))

@@ -117,20 +117,22 @@ def export_file_name(account: str = "account_id", day: str = "value_date") -> F.
     )
 
 
-def write_export_files(lines: DataFrame, path: str) -> None:
+def write_export_files(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("export_file",)) -> None:
     """Write export lines as one semicolon-separated file per `export_file`.
 
     Files are stored as `path/export_file=<name>/part-….csv` with the export
     header, so `read_statements(path)` gives every line back with its file.
+    `partition_by` may put other per-file columns in front, such as the
+    landing time: `path/landed_at=…/export_file=…/`.
     """
     headed = lines.select(
-        "export_file",
+        *partition_by,
         *[F.col(name).alias(header) for name, header in zip(STATEMENT_FIELDS, STATEMENT_HEADER)],
     )
     (
         headed.repartition("export_file")
         .write.mode("errorifexists")
-        .partitionBy("export_file")
+        .partitionBy(*partition_by)
         .options(**CSV_OPTIONS)
         .csv(path)
     )
