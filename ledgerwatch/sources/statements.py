@@ -117,13 +117,16 @@ def export_file_name(account: str = "account_id", day: str = "value_date") -> F.
     )
 
 
-def write_export_files(lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("export_file",)) -> None:
+def write_export_files(
+    lines: DataFrame, path: str, partition_by: tuple[str, ...] = ("export_file",), mode: str = "errorifexists"
+) -> None:
     """Write export lines as one semicolon-separated file per `export_file`.
 
     Files are stored as `path/export_file=<name>/part-….csv` with the export
     header, so `read_statements(path)` gives every line back with its file.
     `partition_by` may put other per-file columns in front, such as the
-    landing time: `path/landed_at=…/export_file=…/`.
+    landing time: `path/landed_at=…/export_file=…/`. Mode 'append' adds newly
+    landed files to an existing folder.
     """
     headed = lines.select(
         *partition_by,
@@ -131,7 +134,7 @@ def write_export_files(lines: DataFrame, path: str, partition_by: tuple[str, ...
     )
     (
         headed.repartition("export_file")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy(*partition_by)
         .options(**CSV_OPTIONS)
         .csv(path)
