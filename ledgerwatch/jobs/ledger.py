@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import daily, rules, windows
-from ledgerwatch.plans import approx, monitoring, reports, whatif
-from ledgerwatch.sources.storage import read_table
+from ledgerwatch.operators import catalog, daily, rules, windows
+from ledgerwatch.plans import approx, behaviour, monitoring, reports, tables, whatif
+from ledgerwatch.sources.storage import new_table_dir, read_table
+from ledgerwatch.sources.tables import VersionedTable
 
 # Fixed run parameters, so every run of a job gives the same rows.
 PERIOD_START = date(2023, 1, 1)
@@ -504,32 +505,20 @@ MERGE_ALERTS_TABLE_SQL = "SELECT account_id, value_date, rule_id, min(first_run)
 
 def account_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per account and day feature table of the default rules' metrics; return it."""
-    from ledgerwatch.plans.tables import write_feature_table
-    from ledgerwatch.sources.storage import new_table_dir
-    from ledgerwatch.sources.tables import VersionedTable
-
     table = VersionedTable(spark, new_table_dir(spark, "account-daily-metrics"))
-    return write_feature_table(ledger_entries(spark, tables_dir), table)
+    return tables.write_feature_table(ledger_entries(spark, tables_dir), table)
 
 
 def publish_ledger_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the ledger partitioned by value-date month; rows per published month."""
-    from ledgerwatch.plans.tables import publish_ledger_by_month as publish
-    from ledgerwatch.sources.storage import new_table_dir
-    from ledgerwatch.sources.tables import VersionedTable
-
     table = VersionedTable(spark, new_table_dir(spark, "ledger-by-month"))
-    return publish(ledger_entries(spark, tables_dir), table)
+    return tables.publish_ledger_by_month(ledger_entries(spark, tables_dir), table)
 
 
 def merge_alerts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge successive period runs into one alert table keyed by account, day and rule."""
-    from ledgerwatch.plans.tables import merge_alert_runs
-    from ledgerwatch.sources.storage import new_table_dir
-    from ledgerwatch.sources.tables import VersionedTable
-
     table = VersionedTable(spark, new_table_dir(spark, "alerts"))
-    return merge_alert_runs(ledger_entries(spark, tables_dir), table, MERGE_RUNS)
+    return tables.merge_alert_runs(ledger_entries(spark, tables_dir), table, MERGE_RUNS)
 
 
 # ---------------------------------------------------------------------------
@@ -549,8 +538,9 @@ SELECT rule_id, enabled, len(problems) = 0 AS valid, problems FROM (
   ], lambda x: x IS NOT NULL) AS problems FROM c)
 """
 
-# Every enabled catalogue rule, windowing single postings with a range join.
-SCORE_RULE_CATALOG_SQL = f"""
+# Alerts of every enabled catalogue rule on days in [start, end], windowing
+# single postings with a range join.
+CATALOGUE_ALERTS_SQL = """
 WITH rules AS (SELECT * FROM rule_specs WHERE enabled),
 base AS (SELECT * FROM ledger_entries WHERE value_date IS NOT NULL),
 kept AS (
@@ -559,7 +549,7 @@ kept AS (
 ),
 days AS (
   SELECT DISTINCT rule_id, account_id, value_date FROM kept
-  WHERE value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'
+  WHERE value_date BETWEEN DATE '{start}' AND DATE '{end}'
 ),
 m AS (
   SELECT d.rule_id, d.account_id, d.value_date, min(k.balance) AS mb, count(*) AS n,
@@ -578,19 +568,23 @@ WHERE CASE r.metric
 END
 """
 
+SCORE_RULE_CATALOG_SQL = CATALOGUE_ALERTS_SQL.format(start=PERIOD_START, end=PERIOD_END)
+
+CATALOG_ALERTS_BY_MONTH_SQL = f"""
+SELECT strftime(value_date, '%Y-%m') AS year_month, rule_id, count(*) AS alert_count,
+       count(DISTINCT coalesce(account_id, chr(0) || 'null')) AS accounts
+FROM ({CATALOGUE_ALERTS_SQL.format(start="1900-01-01", end=TODAY)}) GROUP BY 1, 2
+"""
+
 
 def validate_rule_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every catalogue rule: known metric, needed thresholds, sane window and type."""
-    from ledgerwatch.operators.catalog import validate_rule_specs as validate
-
-    return validate(read_table(spark, tables_dir, "rule_specs"))
+    return catalog.validate_rule_specs(read_table(spark, tables_dir, "rule_specs"))
 
 
 def score_rule_catalog(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
     """Alerts of every enabled catalogue rule over the period, scored in one pass."""
-    from ledgerwatch.operators.catalog import catalogue_rules
-
-    specs = catalogue_rules(read_table(spark, tables_dir, "rule_specs"))
+    specs = catalog.catalogue_rules(read_table(spark, tables_dir, "rule_specs"))
     return rules.score_rules(ledger_entries(spark, tables_dir), specs, start, end)
 
 
@@ -600,20 +594,28 @@ def score_rule_catalog(spark: SparkSession, tables_dir: str, start: date = PERIO
 
 def balance_continuity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings whose supplied balance breaks the chain of previous balance plus movement."""
-    from ledgerwatch.plans.behaviour import balance_continuity_check as check
-
-    return check(ledger_entries(spark, tables_dir))
+    return behaviour.balance_continuity_check(ledger_entries(spark, tables_dir))
 
 
 def daily_flow_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account-days with turnover far outside the account's previous 90 days."""
-    from ledgerwatch.plans.behaviour import daily_flow_anomalies as anomalies
-
-    return anomalies(ledger_entries(spark, tables_dir))
+    return behaviour.daily_flow_anomalies(ledger_entries(spark, tables_dir))
 
 
 def account_behaviour_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behaviour segment of every account from its monthly flows."""
-    from ledgerwatch.plans.behaviour import account_behaviour_clusters as clusters
+    return behaviour.account_behaviour_clusters(ledger_entries(spark, tables_dir))
+
+
+def catalog_alerts_by_month(spark: SparkSession, tables_dir: str, today: date = TODAY) -> DataFrame:
+    """Back-test of the catalogue: history alerts of every enabled rule per month, with alerting accounts."""
+    specs = catalog.catalogue_rules(read_table(spark, tables_dir, "rule_specs"))
+    alerts = rules.score_rules(ledger_entries(spark, tables_dir), specs, monitoring.HISTORY_START, today)
+    return reports.alerts_by_rule_month(alerts)
+
 
-    return clusters(ledger_entries(spark, tables_dir))
+def segment_rule_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per behaviour segment, percentiles of the default rules' daily metrics, to set segment thresholds."""
+    ledger = ledger_entries(spark, tables_dir)
+    segments = behaviour.account_behaviour_clusters(ledger)
+    return behaviour.segment_metric_percentiles(tables.account_daily_metrics(ledger), segments)

@@ -43,3 +43,23 @@ def test_every_account_gets_a_segment(spark, small_dir):
     accounts = ledger.where("value_date IS NOT NULL").select("account_id").distinct().count()
     assert segments.count() == accounts
     assert {r.segment for r in segments.collect()} <= {0, 1, 2}
+
+
+def test_segment_percentiles(spark):
+    from ledgerwatch.plans.behaviour import segment_metric_percentiles
+
+    metrics = spark.createDataFrame(
+        [(f"a{i % 4}", date(2021, 1, 1) + timedelta(days=i), Decimal(i), i % 5, 0, Decimal(i), Decimal(0)) for i in range(100)]
+        + [(None, date(2021, 1, 1), Decimal(7), 1, 1, None, None)],
+        "account_id string, value_date date, min_balance_20 decimal(18,2), cheques_20 bigint, cheques_today bigint, "
+        "deposits_30 decimal(28,2), withdrawals_30 decimal(28,2)",
+    )
+    segments = spark.createDataFrame(
+        [("a0", 0), ("a1", 0), ("a2", 1), ("a3", 1), (None, 1)], "account_id string, segment int"
+    )
+    got = {r.segment: r for r in segment_metric_percentiles(metrics, segments).collect()}
+    assert (got[0].accounts, got[0].account_days) == (2, 50)
+    assert (got[1].accounts, got[1].account_days) == (3, 51)
+    zero = sorted(float(i) for i in range(100) if i % 4 in (0, 1))
+    assert got[0].min_balance_20_p50 == zero[24]
+    assert got[0].cheques_20_p99 == 4.0
