@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import catalog, daily, rules, windows
+from ledgerwatch.operators import catalog, daily, rules, steps, windows
 from ledgerwatch.plans import approx, behaviour, monitoring, reports, tables, whatif
 from ledgerwatch.sources.storage import new_table_dir, read_table
 from ledgerwatch.sources.tables import VersionedTable
@@ -619,3 +619,33 @@ def segment_rule_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = ledger_entries(spark, tables_dir)
     segments = behaviour.account_behaviour_clusters(ledger)
     return behaviour.segment_metric_percentiles(tables.account_daily_metrics(ledger), segments)
+
+
+# ---------------------------------------------------------------------------
+# Single steps, run on their own.
+
+FILTER_TRANSACTION_TYPE_SQL = "SELECT * FROM ledger_entries WHERE cheque_no IS NOT NULL"
+FILTER_PERIOD_SQL = f"SELECT * FROM ledger_entries WHERE value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'"
+DISTINCT_ALERT_DAYS_SQL = f"SELECT DISTINCT account_id, value_date FROM ({MONITOR_PERIOD_SQL})"
+UNION_ALERTS_SQL = MONITOR_PERIOD_SQL
+
+
+def filter_transaction_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheque postings: the rows a cheque rule looks at."""
+    return steps.filter_transaction_type(ledger_entries(spark, tables_dir), rules.CHEQUE_TYPE)
+
+
+def filter_period(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Ledger rows value-dated in the period."""
+    return steps.filter_period(ledger_entries(spark, tables_dir), start, end)
+
+
+def distinct_alert_days(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Account-days with at least one alert in the period."""
+    return steps.distinct_alert_days(monitor_period(spark, tables_dir, start, end))
+
+
+def union_alerts(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """The three default rules scored separately and combined."""
+    ledger = ledger_entries(spark, tables_dir)
+    return steps.union_alerts([rules.score_rule(ledger, rule, start, end) for rule in rules.DEFAULT_RULES])

@@ -7,19 +7,28 @@ every executor can read what another wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails if the session names none."""
+    """The session's shared checkpoint folder.
+
+    On a cluster the session must name one (`spark.checkpoint.dir`); only a
+    single-machine session (`local` master) without one gets a fresh
+    temporary folder, since there every task sees the same disk.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
@@ -32,7 +41,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a Parquet table `name` from a warehouse folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame reliably (checkpoint to the shared folder)."""
-    return df.checkpoint(eager=True)
