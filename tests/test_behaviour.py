@@ -63,3 +63,51 @@ def test_segment_percentiles(spark):
     zero = sorted(float(i) for i in range(100) if i % 4 in (0, 1))
     assert got[0].min_balance_20_p50 == zero[24]
     assert got[0].cheques_20_p99 == 4.0
+
+
+def _ledger_rows(spark, small_dir):
+    return spark.read.parquet(os.path.join(small_dir, "ledger_entries.parquet")).collect()
+
+
+def test_continuity_matches_brute_force(spark, small_dir):
+    ledger = spark.read.parquet(os.path.join(small_dir, "ledger_entries.parquet"))
+    by_account: dict = {}
+    for r in ledger.collect():
+        if r.booking_date is None or r.balance is None:
+            continue
+        net = (r.deposit or 0) - (r.withdrawal or 0)
+        by_account.setdefault(r.account_id, {}).setdefault(r.booking_date, []).append((r.balance, net))
+    expected = []
+    for account, days in by_account.items():
+        ordered = sorted(days)
+        for previous, day in zip(ordered, ordered[1:]):
+            known = {b for b, _ in days[day]} | {b for b, _ in days[previous]}
+            expected += [(account, day, b) for b, n in days[day] if b - n not in known]
+    got = [(r.account_id, r.booking_date, r.balance) for r in balance_continuity_check(ledger).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_anomalies_match_brute_force(spark, small_dir):
+    import math
+    import statistics
+
+    ledger = spark.read.parquet(os.path.join(small_dir, "ledger_entries.parquet"))
+    daily: dict = {}
+    for r in ledger.collect():
+        if r.value_date is None:
+            continue
+        key = (r.account_id, r.value_date)
+        daily[key] = daily.get(key, 0) + (r.deposit or 0) + (r.withdrawal or 0)
+    expected = set()
+    for (account, day), turnover in daily.items():
+        past = [
+            math.log10(float(t) + 1.0)
+            for (a, d), t in daily.items()
+            if a == account and day - timedelta(days=90) <= d <= day - timedelta(days=1)
+        ]
+        if len(past) >= 10:
+            std = statistics.stdev(past)
+            if std > 0 and abs((math.log10(float(turnover) + 1.0) - statistics.mean(past)) / std) >= 4.0:
+                expected.add((account, day))
+    got = {(r.account_id, r.value_date) for r in daily_flow_anomalies(ledger).collect()}
+    assert got == expected
