@@ -63,7 +63,6 @@ def approx_turnover_percentiles(ledger: DataFrame, accuracy: int = 10_000) -> Da
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField(ACCOUNT, T.StringType()),
-        T.StructField("is_null", T.BooleanType()),
         T.StructField("count", T.LongType()),
         T.StructField("is_total", T.BooleanType()),
     ]
@@ -71,31 +70,30 @@ _SUMMARY_SCHEMA = T.StructType(
 
 
 def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of account ids, plus the partition's row count."""
+    """Per-partition Misra-Gries summary of account ids, plus the partition's row count.
+
+    The NULL account has its own exact counter, so at most counters + 1 keys
+    are held at any time.
+    """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        nulls = 0
         total = 0
         for batch in batches:
-            total += len(batch)
-            keys = batch[ACCOUNT].astype(object).where(batch[ACCOUNT].notna(), None)
-            counts = keys.fillna("\x00null").value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
+            accounts = batch[ACCOUNT]
+            total += len(accounts)
+            nulls += int(accounts.isna().sum())
+            summary = summary.add(accounts.dropna().value_counts(), fill_value=0).astype("int64")
             if len(summary) > counters:
                 # Subtract the (k+1)-th largest count and drop what falls to zero:
                 # each key's count stays within total/(k+1) below its true count.
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame(
-            {
-                ACCOUNT: [None if k == "\x00null" else k for k in summary.index],
-                "is_null": [k == "\x00null" for k in summary.index],
-                "count": summary.to_numpy(dtype="int64"),
-                "is_total": False,
-            }
-        )
-        totals = pd.DataFrame({ACCOUNT: [None], "is_null": [False], "count": [total], "is_total": [True]})
-        yield pd.concat([out, totals], ignore_index=True)
+        keys = list(summary.index) + [None, None]
+        counts = list(summary.to_numpy(dtype="int64")) + [nulls, total]
+        flags = [False] * len(summary) + [False, True]
+        yield pd.DataFrame({ACCOUNT: keys, "count": counts, "is_total": flags})
 
     return summarise
 
@@ -109,7 +107,7 @@ def approx_heavy_accounts(ledger: DataFrame, share: float = 0.01, counters: int
     share is reported and none below half of it.
     """
     summaries = ledger.select(ACCOUNT).mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy(ACCOUNT, "is_null", "is_total").agg(F.sum("count").alias("count"))
+    merged = summaries.groupBy(ACCOUNT, "is_total").agg(F.sum("count").alias("count"))
     # The number of postings, as a scalar subquery over the per-task totals.
     n = merged.where("is_total").agg(F.sum("count")).scalar()
     slack = n / F.lit(counters + 1)

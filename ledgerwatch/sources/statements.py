@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.formatting import format_account_no, format_amount, format_statement_date
 from ledgerwatch.functions.parsing import clean_account_id, parse_amount, parse_cheque_no, parse_statement_date
-from ledgerwatch.schema import LEDGER_COLUMNS, STATEMENT_FIELDS, STATEMENT_HEADER, STATEMENT_SCHEMA
+from ledgerwatch.schema import STATEMENT_FIELDS, STATEMENT_HEADER, STATEMENT_SCHEMA
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -140,6 +140,3 @@ def write_export_files(
         .csv(path)
     )
 
-
-def ledger_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LEDGER_COLUMNS)
