@@ -98,7 +98,7 @@ def rule_problems(rule: RuleSpec) -> list[str]:
     return sorted(problems)
 
 
-# The three default rules and their reference thresholds.
+# The three default rules and their standard thresholds.
 ACCOUNT_BALANCE = RuleSpec("account_balance", MIN_BALANCE, window_days=20, threshold_amount=Decimal("1000000"))
 CHEQUES = RuleSpec("cheques", TXN_COUNT, window_days=20, transaction_type=CHEQUE_TYPE, threshold_count=5)
 IN_OUT_BEHAVIOUR = RuleSpec(
