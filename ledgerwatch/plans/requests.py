@@ -47,11 +47,21 @@ def serve_run_requests(requests: DataFrame, lines: DataFrame, today: date) -> Da
     """
     classified = request_status(requests, today)
     ok = classified.where(F.col("status") == "ok")
-    files = ok.where(F.col(SCOPE).isNotNull()).select(F.col(SCOPE).alias("export_file")).distinct()
-    ledger = lines.select(*LEDGER_COLUMNS, "export_file")
-    whole = ledger.drop("export_file").withColumn(SCOPE, F.lit(None).cast("string"))
-    per_file = ledger.join(files, "export_file", "left_semi").withColumnRenamed("export_file", SCOPE)
-    scoped = whole.unionByName(per_file)
+    files = (
+        ok.where(F.col(SCOPE).isNotNull())
+        .select(F.col(SCOPE).alias("export_file"))
+        .distinct()
+        .withColumn("_requested", F.lit(True))
+    )
+    # One scan: every line counts for the whole data (position 0) and, when a
+    # request names its file, for that file's scope as well (position 1).
+    flagged = lines.select(*LEDGER_COLUMNS, "export_file").join(files, "export_file", "left")
+    scopes = F.array(F.lit(None).cast("string"), F.when(F.col("_requested"), F.col("export_file")))
+    scoped = (
+        flagged.select(*LEDGER_COLUMNS, F.posexplode(scopes).alias("_pos", SCOPE))
+        .where((F.col("_pos") == 0) | F.col(SCOPE).isNotNull())
+        .drop("_pos")
+    )
     alerts = score_rules(scoped, DEFAULT_RULES, keys=(SCOPE, "account_id"))
 
     per_day = alerts.groupBy(SCOPE, VALUE_DATE).agg(F.count(F.lit(1)).alias("_n"))
