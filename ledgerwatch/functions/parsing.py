@@ -78,4 +78,7 @@ def parse_day_text(text: str) -> date:
     if not isinstance(text, str) or not re.fullmatch(_DAY_TEXT[1:-1], text, flags=re.ASCII):
         raise ValueError(f"run date must be dd-mm-yyyy, got {text!r}")
     day, month, year = (int(part) for part in text.split("-"))
-    return date(year, month, day)
+    try:
+        return date(year, month, day)
+    except ValueError as err:
+        raise ValueError(f"run date {text!r} is not a real date: {err}") from None
