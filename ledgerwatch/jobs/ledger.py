@@ -649,3 +649,13 @@ def union_alerts(spark: SparkSession, tables_dir: str, start: date = PERIOD_STAR
     """The three default rules scored separately and combined."""
     ledger = ledger_entries(spark, tables_dir)
     return steps.union_alerts([rules.score_rule(ledger, rule, start, end) for rule in rules.DEFAULT_RULES])
+
+
+def alert_backtest_by_segment(
+    spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
+    """Alerts of every enabled catalogue rule in the period, per behaviour segment and rule."""
+    ledger = ledger_entries(spark, tables_dir)
+    specs = catalog.catalogue_rules(read_table(spark, tables_dir, "rule_specs"))
+    alerts = rules.score_rules(ledger, specs, start, end)
+    return behaviour.alert_backtest_by_segment(alerts, behaviour.account_behaviour_clusters(ledger))

@@ -111,3 +111,15 @@ def test_anomalies_match_brute_force(spark, small_dir):
                 expected.add((account, day))
     got = {(r.account_id, r.value_date) for r in daily_flow_anomalies(ledger).collect()}
     assert got == expected
+
+
+def test_backtest_by_segment(spark):
+    from ledgerwatch.plans.behaviour import alert_backtest_by_segment
+
+    alerts = spark.createDataFrame(
+        [("a", date(2021, 1, 1), "r1"), ("a", date(2021, 1, 2), "r1"), (None, date(2021, 1, 1), "r1"), ("b", date(2021, 1, 1), "r2")],
+        "account_id string, value_date date, rule_id string",
+    )
+    segments = spark.createDataFrame([("a", 0), ("b", 1), (None, 0), ("c", 0)], "account_id string, segment int")
+    got = {(r.segment, r.rule_id): (r.alerts, r.alerting_accounts, r.segment_accounts) for r in alert_backtest_by_segment(alerts, segments).collect()}
+    assert got == {(0, "r1"): (3, 2, 3), (1, "r2"): (1, 1, 1)}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.parsing import (
@@ -110,3 +112,26 @@ def test_day_text(text, day):
 def test_bad_day_text_raises(text):
     with pytest.raises(ValueError):
         parse_day_text(text)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    values=st.lists(
+        st.decimals(min_value=-(10**15), max_value=10**15, places=2, allow_nan=False, allow_infinity=False),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_any_amount_round_trips(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(18,2)")
+    back = df.select("v", parse_amount(format_amount(F.col("v"))).alias("w")).collect()
+    assert all(r.v == r.w for r in back)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(days=st.lists(st.integers(0, 36524), min_size=1, max_size=30))
+def test_any_date_in_range_round_trips(spark, days):
+    values = [date(2000, 1, 1) + timedelta(days=n) for n in days]
+    df = spark.createDataFrame([(v,) for v in values], "v date")
+    back = df.select("v", parse_statement_date(format_statement_date(F.col("v"))).alias("w")).collect()
+    assert all(r.v == r.w for r in back)
