@@ -40,11 +40,29 @@ def monitor_ledger_history(ledger: DataFrame, lines: DataFrame, today: date) ->
 def alert_changes_after_load(
     ledger: DataFrame, new_lines: DataFrame, today: date, rules: Sequence[RuleSpec] = DEFAULT_RULES
 ) -> DataFrame:
-    """History alerts gained ('added') or lost ('removed') by adding `new_lines` to `ledger`."""
-    rows = ledger.select(*LEDGER_COLUMNS, F.lit(False).alias("_new")).unionByName(
-        new_lines.select(*LEDGER_COLUMNS, F.lit(True).alias("_new"))
+    """History alerts gained ('added') or lost ('removed') by adding `new_lines` to `ledger`.
+
+    New lines can only change the alerts of the accounts they touch, on days
+    from their earliest new value date on, so only those accounts' rows from
+    that day minus the longest look-back are scored. The per-account table of
+    earliest dates is small next to the ledger; adaptive execution broadcasts
+    it once its size is measured.
+    """
+    lookback = max(r.lookback for r in rules)
+    new = new_lines.select(*LEDGER_COLUMNS).where(F.col(VALUE_DATE) <= F.lit(today))
+    since = new.where(F.col(VALUE_DATE).isNotNull()).groupBy(ACCOUNT).agg(F.min(VALUE_DATE).alias("_since")).alias("s")
+    old = (
+        ledger.select(*LEDGER_COLUMNS)
+        .where(F.col(VALUE_DATE) <= F.lit(today))
+        .alias("l")
+        .join(
+            since,
+            F.col(f"l.{ACCOUNT}").eqNullSafe(F.col(f"s.{ACCOUNT}"))
+            & (F.col(f"l.{VALUE_DATE}") >= F.date_sub(F.col("s._since"), lookback)),
+        )
+        .select(*[F.col(f"l.{c}").alias(c) for c in LEDGER_COLUMNS])
     )
-    rows = rows.where(F.col(VALUE_DATE) <= F.lit(today))
+    rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
     variants = {"_b": ~F.col("_new"), "_a": None}
     metrics = with_rule_metrics(daily_measures(rows, rules, variants), rules, variants=tuple(variants))
     changes = []
@@ -55,4 +73,9 @@ def alert_changes_after_load(
     flagged = metrics.where(in_period(HISTORY_START, today)).select(
         ACCOUNT, VALUE_DATE, F.array_compact(F.array(*changes)).alias("_changes")
     )
-    return flagged.where(F.size("_changes") > 0).select(ACCOUNT, VALUE_DATE, F.inline("_changes"))
+    touched = flagged.where(F.size("_changes") > 0).alias("f").join(
+        since,
+        F.col(f"f.{ACCOUNT}").eqNullSafe(F.col(f"s.{ACCOUNT}")) & (F.col(f"f.{VALUE_DATE}") >= F.col("s._since")),
+        "left_semi",
+    )
+    return touched.select(ACCOUNT, VALUE_DATE, F.inline("_changes"))
