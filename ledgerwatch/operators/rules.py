@@ -243,14 +243,21 @@ def restrict_dates(ledger: DataFrame, low: date | None, high: date | None) -> Da
     """Keep rows with a value date in [low, high]; None leaves a side open.
 
     Written as plain comparisons on the column so the bounds reach the Parquet
-    scan as pushed filters (and prune partitions of a month-partitioned table).
+    scan as pushed filters. A ledger published by value-date month carries a
+    `year_month` partition column; the same bounds on it let Spark skip whole
+    month folders.
     """
     c = F.col(VALUE_DATE)
     cond = c.isNotNull()
+    by_month = "year_month" in ledger.columns
     if low is not None:
         cond = cond & (c >= F.lit(low))
+        if by_month:
+            cond = cond & (F.col("year_month") >= F.lit(low.strftime("%Y-%m")))
     if high is not None:
         cond = cond & (c <= F.lit(high))
+        if by_month:
+            cond = cond & (F.col("year_month") <= F.lit(high.strftime("%Y-%m")))
     return ledger.where(cond)
 
 

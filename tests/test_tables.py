@@ -86,3 +86,15 @@ def test_quarantine_reasons(spark):
     got = {r.line_no: r.reasons for r in bad.collect()}
     assert got[2] == ["balance_amt", "deposit_amt", "txn_date", "value_date", "withdrawal_amt"]
     assert got[3] == ["account_no", "balance_amt", "filler", "txn_date", "withdrawal_amt"]
+
+
+def test_period_runs_over_the_published_ledger_prune_months(spark, small_dir):
+    ledger = spark.read.parquet(os.path.join(small_dir, "ledger_entries.parquet")).select(*LEDGER_COLUMNS)
+    table = VersionedTable(spark, new_table_dir(spark, "ledger"))
+    publish_ledger_by_month(ledger, table)
+    published = table.read()
+    start, end = date(2023, 1, 1), date(2023, 12, 31)
+    run = monitor_period(published, start, end)
+    plan = run._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "2022-12" in plan
+    assert _rows(run) == _rows(monitor_period(ledger, start, end))
