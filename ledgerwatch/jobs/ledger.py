@@ -659,3 +659,17 @@ def alert_backtest_by_segment(
     specs = catalog.catalogue_rules(read_table(spark, tables_dir, "rule_specs"))
     alerts = rules.score_rules(ledger, specs, start, end)
     return behaviour.alert_backtest_by_segment(alerts, behaviour.account_behaviour_clusters(ledger))
+
+
+ALERT_EVIDENCE_SQL = f"""
+SELECT a.account_id, a.value_date, a.rule_id, m.min_balance_20, m.cheques_20, m.cheques_today,
+       m.deposits_30, m.withdrawals_30, m.deposits_30 + m.withdrawals_30 AS turnover_30
+FROM ({MONITOR_PERIOD_SQL}) a
+JOIN ({ACCOUNT_DAILY_METRICS_SQL}) m
+  ON a.account_id IS NOT DISTINCT FROM m.account_id AND a.value_date = m.value_date
+"""
+
+
+def alert_evidence(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """Alerts of the period with the trailing metrics behind each one."""
+    return monitoring.alert_evidence(ledger_entries(spark, tables_dir), start, end)

@@ -9,8 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.parsing import parse_day_text
-from ledgerwatch.operators.rules import DEFAULT_RULES, RuleSpec, score_rules
-from ledgerwatch.schema import ACCOUNT, RULE_ID, VALUE_DATE
+from ledgerwatch.operators.rules import (
+    ACCOUNT_BALANCE,
+    CHEQUES,
+    DEFAULT_RULES,
+    IN_OUT_BEHAVIOUR,
+    RuleSpec,
+    daily_measures,
+    explode_alerts,
+    in_period,
+    lookback_start,
+    measure_name,
+    metric_name,
+    restrict_dates,
+    rule_condition,
+    score_rules,
+    with_rule_metrics,
+)
+from ledgerwatch.schema import ACCOUNT, MONEY_SUM, RULE_ID, VALUE_DATE
 
 HISTORY_START = date(1900, 1, 1)
 
@@ -59,3 +75,35 @@ def alert_count(alerts: DataFrame) -> DataFrame:
 def preview_alerts(alerts: DataFrame, n: int = 20) -> DataFrame:
     """The first n alerts in key order (NULL account first), as a top-k."""
     return alerts.orderBy(F.col(ACCOUNT).asc_nulls_first(), VALUE_DATE, RULE_ID).limit(n)
+
+
+def alert_evidence(ledger: DataFrame, start: date, end: date) -> DataFrame:
+    """Default-rule alerts of a period with the trailing metrics that raised them.
+
+    One row per alert: the account-day's lowest 20-day balance, cheque
+    postings over 20 days and on the day, and 30-day deposits, withdrawals
+    and turnover. Computed in the same single pass as the alerts themselves.
+    """
+    rules = DEFAULT_RULES
+    rows = restrict_dates(ledger, lookback_start(start, rules), end)
+    metrics = with_rule_metrics(daily_measures(rows, rules), rules)
+    flags = [f"_flag{i}" for i in range(len(rules))]
+    evidence = [
+        F.col(metric_name(ACCOUNT_BALANCE, "min_balance")).alias("min_balance_20"),
+        F.col(metric_name(CHEQUES, "rows")).cast("bigint").alias("cheques_20"),
+        F.col(measure_name(CHEQUES.scope, "rows")).alias("cheques_today"),
+        F.col(metric_name(IN_OUT_BEHAVIOUR, "deposits")).alias("deposits_30"),
+        F.col(metric_name(IN_OUT_BEHAVIOUR, "withdrawals")).alias("withdrawals_30"),
+    ]
+    flagged = metrics.where(in_period(start, end)).select(
+        ACCOUNT, VALUE_DATE, *[rule_condition(r).alias(f) for r, f in zip(rules, flags)], *evidence
+    )
+    labels = F.array_compact(F.array(*[F.when(F.col(f), F.lit(r.rule_id)) for r, f in zip(rules, flags)]))
+    names = ["min_balance_20", "cheques_20", "cheques_today", "deposits_30", "withdrawals_30"]
+    return flagged.where(F.size(labels) > 0).select(
+        ACCOUNT,
+        VALUE_DATE,
+        F.explode(labels).alias(RULE_ID),
+        *names,
+        (F.col("deposits_30") + F.col("withdrawals_30")).cast(MONEY_SUM).alias("turnover_30"),
+    )
