@@ -65,9 +65,10 @@ def serve_run_requests(requests: DataFrame, lines: DataFrame, today: date) -> Da
     alerts = score_rules(scoped, DEFAULT_RULES, keys=(SCOPE, "account_id"))
 
     per_day = alerts.groupBy(SCOPE, VALUE_DATE).agg(F.count(F.lit(1)).alias("_n"))
-    history = alerts.where(F.col(VALUE_DATE).between(F.lit(HISTORY_START), F.lit(today)))
+    # Scope totals come from the per-day counts, so the alerts are computed once.
+    history = per_day.where(F.col(VALUE_DATE).between(F.lit(HISTORY_START), F.lit(today)))
     per_scope = history.groupBy(SCOPE).agg(
-        F.count(F.lit(1)).alias("_all"), F.countDistinct(month_bucket()).alias("_months")
+        F.sum("_n").alias("_all"), F.countDistinct(month_bucket()).alias("_months")
     )
 
     r = ok.alias("r")

@@ -116,7 +116,10 @@ def calibrate_balance_threshold(
         (F.col("_bucket") + F.lit(step)).cast(MONEY).alias("threshold"),
         F.coalesce(F.sum("_n").over(above), F.lit(0)).cast("bigint").alias("alerts"),
     ).where(F.col("threshold") <= F.lit(maximum))
-    total = days.agg(F.lit(Decimal(0)).cast(MONEY).alias("threshold"), F.count(F.lit(1)).alias("alerts"))
+    # Every day with a non-negative minimum alerts at threshold 0.
+    total = per_bucket.agg(
+        F.lit(Decimal(0)).cast(MONEY).alias("threshold"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("alerts")
+    )
     fitting = total.unionByName(candidates).where(F.col("alerts") <= budget)
     best = fitting.agg(F.min_by(F.struct("threshold", "alerts"), F.col("threshold")).alias("_best"))
     return best.select(F.col("_best.threshold").alias("threshold"), F.col("_best.alerts").alias("alerts"))
