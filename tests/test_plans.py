@@ -39,6 +39,6 @@ def test_sweeps_use_one_window_operator(spark, small_dir):
         assert len(re.findall(r"\bWindow \[", _plan(df))) == 1
 
 
-def test_history_reads_each_table_once(spark, small_dir):
-    text = _formatted(jobs.account_alert_profile(spark, small_dir))
-    assert "Python" not in text
+def test_reports_run_without_python(spark, small_dir):
+    for df in (jobs.account_alert_profile(spark, small_dir), jobs.alert_evidence(spark, small_dir)):
+        assert "Python" not in _formatted(df)
