@@ -135,3 +135,12 @@ def test_any_date_in_range_round_trips(spark, days):
     df = spark.createDataFrame([(v,) for v in values], "v date")
     back = df.select("v", parse_statement_date(format_statement_date(F.col("v"))).alias("w")).collect()
     assert all(r.v == r.w for r in back)
+
+
+def test_parsing_does_not_depend_on_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert _map(spark, parse_amount, AMOUNTS) == dict(AMOUNTS)
+        assert _map(spark, parse_statement_date, DATES) == dict(DATES)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
