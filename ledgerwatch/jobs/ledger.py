@@ -673,3 +673,23 @@ JOIN ({ACCOUNT_DAILY_METRICS_SQL}) m
 def alert_evidence(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
     """Alerts of the period with the trailing metrics behind each one."""
     return monitoring.alert_evidence(ledger_entries(spark, tables_dir), start, end)
+
+
+DORMANT_REACTIVATIONS_SQL = """
+WITH d AS (
+  SELECT account_id, value_date, count(*) AS postings,
+         coalesce(sum(deposit), 0) + coalesce(sum(withdrawal), 0) AS turnover
+  FROM ledger_entries WHERE value_date IS NOT NULL GROUP BY account_id, value_date
+),
+g AS (
+  SELECT *, lag(value_date) OVER (PARTITION BY account_id ORDER BY value_date) AS previous_posting_day FROM d
+)
+SELECT account_id, value_date, previous_posting_day,
+       CAST(date_diff('day', previous_posting_day, value_date) AS INT) AS gap_days, postings, turnover
+FROM g WHERE date_diff('day', previous_posting_day, value_date) >= 180 AND turnover >= 1000000
+"""
+
+
+def dormant_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts posting again after 180 silent days with a turnover of at least 1,000,000 that day."""
+    return reports.dormant_reactivations(ledger_entries(spark, tables_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -171,3 +172,25 @@ def future_dated_entries(ledger: DataFrame, today: date) -> DataFrame:
             F.max(VALUE_DATE).alias("latest"),
         )
     )
+
+
+def dormant_reactivations(ledger: DataFrame, gap_days: int = 180, min_turnover: object = 1_000_000) -> DataFrame:
+    """Account-days on which an account posts again after at least `gap_days` silent days
+    with a day's turnover (deposits plus withdrawals) of at least `min_turnover`.
+
+    The lag runs over one row per account and day, so a partition is bounded by
+    the calendar however busy the account is.
+    """
+    daily = daily_account_summary(ledger)
+    previous = F.lag(VALUE_DATE).over(Window.partitionBy(ACCOUNT).orderBy(VALUE_DATE))
+    turnover = (F.coalesce(F.col("deposits"), F.lit(0)) + F.coalesce(F.col("withdrawals"), F.lit(0))).cast(MONEY_SUM)
+    days = daily.select(
+        ACCOUNT,
+        VALUE_DATE,
+        previous.alias("previous_posting_day"),
+        "postings",
+        turnover.alias("turnover"),
+    ).withColumn("gap_days", F.date_diff(F.col(VALUE_DATE), F.col("previous_posting_day")))
+    return days.where(
+        (F.col("gap_days") >= gap_days) & (F.col("turnover") >= F.lit(Decimal(str(min_turnover))))
+    ).select(ACCOUNT, VALUE_DATE, "previous_posting_day", "gap_days", "postings", "turnover")

@@ -123,3 +123,22 @@ def test_backtest_by_segment(spark):
     segments = spark.createDataFrame([("a", 0), ("b", 1), (None, 0), ("c", 0)], "account_id string, segment int")
     got = {(r.segment, r.rule_id): (r.alerts, r.alerting_accounts, r.segment_accounts) for r in alert_backtest_by_segment(alerts, segments).collect()}
     assert got == {(0, "r1"): (3, 2, 3), (1, "r2"): (1, 1, 1)}
+
+
+def test_dormant_reactivations_boundaries(spark):
+    from ledgerwatch.plans.reports import dormant_reactivations
+
+    d0 = date(2021, 1, 1)
+    rows = [
+        _row("a", d0, None, Decimal("5.00"), Decimal("5.00")),
+        # Exactly 180 silent days and exactly the turnover: reported.
+        _row("a", d0 + timedelta(days=180), Decimal("400000.00"), Decimal("600000.00"), Decimal("5.00")),
+        _row("b", d0, None, Decimal("5.00"), Decimal("5.00")),
+        # 179 days: too short.
+        _row("b", d0 + timedelta(days=179), None, Decimal("2000000.00"), Decimal("5.00")),
+        _row(None, d0, None, Decimal("5.00"), Decimal("5.00")),
+        # Long gap but one cent short of the turnover.
+        _row(None, d0 + timedelta(days=400), None, Decimal("999999.99"), Decimal("5.00")),
+    ]
+    got = [(r.account_id, r.value_date, r.gap_days) for r in dormant_reactivations(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()]
+    assert got == [("a", d0 + timedelta(days=180), 180)]
