@@ -9,10 +9,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.rules import DEFAULT_RULES, score_rule, score_rules
+from ledgerwatch.operators.rules import DEFAULT_RULES, IN_OUT, MIN_BALANCE, TXN_COUNT, RuleSpec, score_rule, score_rules
 from ledgerwatch.plans.monitoring import monitor_history, monthly_overview
 from ledgerwatch.schema import LEDGER_SCHEMA
-from tests.brute_force import default_rule_alerts
+from tests.brute_force import default_rule_alerts, rule_alerts
 
 BASE = date(2021, 1, 1)
 amounts = st.one_of(
@@ -76,3 +76,35 @@ def test_period_is_filtered_history_and_months_add_up(spark, rows):
     assert period == {a for a in _set(history) if lo <= a[1] <= hi}
     total = sum(r.alert_count for r in monthly_overview(history).collect())
     assert total == history.count()
+
+
+rule_specs = st.one_of(
+    st.builds(
+        lambda n, t, a: RuleSpec("r_min", MIN_BALANCE, window_days=n, transaction_type=t, threshold_amount=a),
+        st.one_of(st.none(), st.integers(0, 40)),
+        st.sampled_from([None, "CHQ"]),
+        st.sampled_from([Decimal("-100"), Decimal("0"), Decimal("1000000")]),
+    ),
+    st.builds(
+        lambda n, t, c: RuleSpec("r_count", TXN_COUNT, window_days=n, transaction_type=t, threshold_count=c),
+        st.one_of(st.none(), st.integers(0, 40)),
+        st.sampled_from([None, "CHQ"]),
+        st.integers(1, 6),
+    ),
+    st.builds(
+        lambda n, t, r, a: RuleSpec("r_flow", IN_OUT, window_days=n, transaction_type=t, threshold_ratio=r, threshold_amount=a),
+        st.one_of(st.none(), st.integers(0, 40)),
+        st.sampled_from([None, "CHQ"]),
+        st.sampled_from([Decimal("0.5"), Decimal("0.99"), Decimal("1.2")]),
+        st.sampled_from([Decimal("1"), Decimal("100000000")]),
+    ),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ledgers, specs=st.lists(rule_specs, min_size=1, max_size=3, unique_by=lambda r: r.rule_id))
+def test_any_rules_match_brute_force(spark, rows, specs):
+    lo, hi = BASE + timedelta(days=15), BASE + timedelta(days=60)
+    got = _set(score_rules(_df(spark, rows), specs, lo, hi))
+    expected = set().union(*[rule_alerts(rows, r, lo, hi) for r in specs])
+    assert got == expected
