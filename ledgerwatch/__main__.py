@@ -19,7 +19,9 @@ def main(argv: list[str]) -> int:
         return 2
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName("ledgerwatch").getOrCreate()
+    # Case-sensitive analysis makes Spark's header check compare export
+    # header names exactly, not only their order and spelling.
+    spark = SparkSession.builder.appName("ledgerwatch").config("spark.sql.caseSensitive", "true").getOrCreate()
     mode, path = argv[0], argv[1]
     try:
         if mode == "monitor":

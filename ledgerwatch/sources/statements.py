@@ -29,7 +29,9 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """Scan export files below `path` into an all-text table with export_file.
 
     The header of every file must name the nine export columns in order;
-    otherwise the read fails. `export_file` is the file's name, or the
+    otherwise the read fails. Names are compared as the session compares
+    column names: exactly when `spark.sql.caseSensitive` is on (the command
+    line turns it on), else ignoring case. `export_file` is the file's name, or the
     `export_file=` folder when exports are stored partitioned by file.
     """
     raw = (

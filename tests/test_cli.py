@@ -29,3 +29,14 @@ def test_monitor_and_bad_date(spark, small_dir):
     bad = _run("monitor", folder, "31-02-2025")
     assert bad.returncode == 2 and "not a real date" in bad.stderr
     assert _run("audit", folder).returncode == 2
+
+
+def test_header_case_is_checked(tmp_path):
+    # Made-up export file whose header differs from the export header only in case.
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "f.csv").write_text(
+        "account no;DATE;TRANSACTION DETAILS;CHQ.NO.;VALUE DATE;WITHDRAWAL AMT;DEPOSIT AMT;BALANCE AMT;.\n"
+        "1';3-Mar-21;x;;3-Mar-21;1,00;;5,00;.\n"
+    )
+    assert _run("monitor", str(folder), "03-03-2021").returncode != 0
