@@ -98,3 +98,13 @@ def test_period_runs_over_the_published_ledger_prune_months(spark, small_dir):
     plan = run._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_month" in plan and "2022-12" in plan
     assert _rows(run) == _rows(monitor_period(ledger, start, end))
+
+
+def test_unlisted_version_is_never_current(spark):
+    table = VersionedTable(spark, new_table_dir(spark, "t"))
+    table.write(spark.range(3))
+    committed = table.current_version()
+    # A job that died after writing its data but before listing the version.
+    spark.range(10).write.parquet(f"{table.path}/data/99999999999999999999-deadbeef")
+    assert table.current_version() == committed
+    assert table.read().count() == 3
