@@ -70,19 +70,30 @@ def lookback_sweep_cheques(
         VALUE_DATE,
         *[F.sum("_today").over(trailing_window(n)).alias(f"_n{n}") for n in lookbacks],
     ).where(in_period(start, end))
-    counts, settings = [], []
-    for n in lookbacks:
-        for k in min_counts:
-            name = f"_c{len(counts)}"
-            counts.append(F.count(F.when(F.col(f"_n{n}") >= k, 1)).alias(name))
-            settings.append(
-                F.struct(
-                    F.lit(n).cast("int").alias("lookback_days"),
-                    F.lit(k).cast("int").alias("min_count"),
-                    F.col(name).alias("alerts"),
-                )
+    # One row per cheque day and look-back, then one narrow aggregate per look-back.
+    per_lookback = windows.select(
+        F.inline(F.array(*[F.struct(F.lit(n).alias("_lookback"), F.col(f"_n{n}").alias("_count")) for n in lookbacks]))
+    )
+    counts = per_lookback.groupBy("_lookback").agg(
+        *[F.count(F.when(F.col("_count") >= k, 1)).alias(f"_k{k}") for k in min_counts]
+    )
+    # Look-backs with no cheque day in the period still get their zero rows.
+    grid = daily.sparkSession.createDataFrame([(n,) for n in lookbacks], "_lookback int")
+    filled = grid.join(counts, "_lookback", "left")
+    return filled.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.col("_lookback").cast("int").alias("lookback_days"),
+                        F.lit(k).cast("int").alias("min_count"),
+                        F.coalesce(F.col(f"_k{k}"), F.lit(0)).cast("bigint").alias("alerts"),
+                    )
+                    for k in min_counts
+                ]
             )
-    return windows.agg(*counts).select(F.inline(F.array(*settings)))
+        )
+    )
 
 
 def calibrate_balance_threshold(
