@@ -9,6 +9,8 @@ built-in expressions, joins and aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,21 @@ MIN_WORDS = 20
 WINDOW = 8
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often `use` refers to it and wherever
+    Spark moves the expression."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _covered(windows: Column) -> Column:
     """Words in windows that occur twice or more, from the hash of each window by position.
 
     Sorting (hash, position) puts equal windows side by side; the positions that have an equal
     neighbour are then swept in order, each adding the words that the one before it did not cover.
     """
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def repeated(ordered: Column) -> Column:
         def same(x: Column, i: Column) -> Column:
@@ -44,32 +54,36 @@ def _covered(windows: Column) -> Column:
         return F.struct(i.alias("last"), total.alias("total"))
 
     start = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("total"))
-    swept = F.transform(F.array(ordered), lambda o: F.aggregate(repeated(o), start, sweep, lambda acc: acc["total"]))
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), swept[0]).otherwise(F.lit(0))
+    ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    swept = _let(ordered, lambda o: F.aggregate(repeated(o), start, sweep, lambda acc: acc["total"]))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), swept).otherwise(F.lit(0))
 
 
-def measure(docs: DataFrame, text: str) -> DataFrame:
-    """`docs` with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (long).
+def measures(text: Column) -> Column:
+    """A struct of MEASURES (long) and `base_failed` for each text; a null text counts as an empty one.
 
-    Columns of these names are replaced. A null text counts as an empty one.
+    `base_failed`: fewer than 20 words, or over 30% of the words in repeated 8-word windows.
     """
-    full = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.withColumn("_words", F.regexp_extract_all(full, F.lit(WORD), F.lit(0)))
-    words = F.col("_words")
-    # Referring to the words twice here keeps Spark from splitting the text anew for each window.
-    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
-    docs = docs.withColumn("_windows", F.transform(starts, lambda _, i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW)))))
-    lines = F.filter(F.split(full, "\n"), lambda line: line.rlike(WORD))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(full) - F.length(F.regexp_replace(full, "[#*$%&|<>]+", "")),
-        "n_dup_lines": F.aggregate(
-            F.array(lines), F.lit(0), lambda acc, own: acc + F.size(own) - F.size(F.array_distinct(own))
-        ),
-        "n_repeat_words": _covered(F.col("_windows")),
-    }
-    return docs.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_words", "_windows")
+    text = F.coalesce(text, F.lit(""))
+
+    def count(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
+        windows = F.transform(starts, lambda _, i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW))))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        values = (
+            F.size(words),
+            F.length(F.array_join(words, "")),
+            F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+            _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+            _let(windows, _covered),
+        )
+        return F.struct(*(v.cast("long").alias(k) for k, v in zip(MEASURES, values)))
+
+    def judge(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+        return F.struct(*(m[k].alias(k) for k in MEASURES), failed.alias("base_failed"))
+
+    return _let(_let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), count), judge)
 
 
 def _lines(docs: DataFrame, text: str, host: str, keys: dict[str, Column]) -> DataFrame:
@@ -121,23 +135,22 @@ def apply_rules(
     min_remaining: float = MIN_REMAINING,
     **limits: float,
 ) -> DataFrame:
-    """`docs` with the measures, `clean_text`, `base_failed` and `kept`.
+    """`docs` with the fields of `measures`, `clean_text` and `kept`; columns of these names are replaced.
 
-    `base_failed`: fewer than 20 words, or over 30% of the words in repeated 8-word windows.
     `clean_text`: the text without its host's boilerplate lines. `kept`: not `base_failed`, and
     at least `min_remaining` of the characters remain. Null texts count as empty (their clean
     text stays null); null ids and hosts are values like others, and repeated rows get equal
     verdicts. `limits` go to `boilerplate`.
     """
     keys = _keys(text, doc_id, host)
-    measured = measure(docs, text).withColumns({"_id_": keys["_id"], "_content_": keys["_content"]})
+    measured = docs.withColumns({"_m": measures(F.col(text)), "_id_": keys["_id"], "_content_": keys["_content"]})
     own_chars = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "\n", ""))
     measured = measured.withColumn("_chars", own_chars)
     same = F.col("_id_").eqNullSafe(F.col("_id")) & (F.col("_content_") == F.col("_content"))
     joined = measured.join(_losses(docs, doc_id, text, host, limits), same, "left")
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_lost", F.xxhash64(F.lower(F.trim(x)))))
     remaining = F.col("_chars") - F.coalesce("_lost_chars", F.lit(0)) >= min_remaining * F.col("_chars")
     clean_text = F.when(F.col("_lost").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    judged = joined.withColumns({"clean_text": clean_text, "base_failed": base_failed, "kept": ~base_failed & remaining})
-    return judged.drop("_id", "_content", "_id_", "_content_", "_chars", "_lost", "_lost_chars")
+    judged = joined.withColumns({k: F.col("_m")[k] for k in (*MEASURES, "base_failed")})
+    judged = judged.withColumns({"clean_text": clean_text, "kept": ~F.col("_m.base_failed") & remaining})
+    return judged.drop("_m", "_id", "_content", "_id_", "_content_", "_chars", "_lost", "_lost_chars")
