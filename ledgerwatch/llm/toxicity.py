@@ -52,9 +52,11 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 60, penalty: float = 1e-4) -> Model:
+def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 300, rate: float = 0.05, penalty: float = 1e-4) -> Model:
     """Train on the features of each text and its label (0 or 1).
 
+    Log-count ratios within three standard errors of 0 may be chance and count as 0; the others
+    are drawn towards 0 by as much. Few features remain, and the regression runs on these.
     Without texts of both classes the score is the share of toxic ones for every text (0 for no text).
     """
     toxic = np.asarray(toxic, np.float64)
@@ -63,24 +65,27 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 60, penalty: flo
         return Model(np.zeros(FEATURES, np.float32), float(np.log(share / (1 - share))))
     sizes = np.array([len(r) for r in rows])
     index = np.concatenate(rows)
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    # A feature's share of the texts of each class, with one text added to either.
-    held = [np.bincount(index, np.repeat(toxic == y, sizes), FEATURES) for y in (1, 0)]
-    ratio = np.log((held[0] + 1) / (toxic.sum() + 2)) - np.log((held[1] + 1) / ((1 - toxic).sum() + 2))
-    ratio[held[0] + held[1] < 2] = 0  # seen once, it tells nothing about other texts
-    balance = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
-
-    weight, bias, speed, squares = np.zeros(FEATURES), 0.0, np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
-    for step in range(1, steps + 1):
-        sums = np.concatenate([[0], np.cumsum((weight * ratio)[index])])
-        margin = sums[ends[1:]] - sums[ends[:-1]] + bias
-        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) * balance
-        slope = np.append(np.bincount(index, np.repeat(error, sizes), FEATURES) * ratio + penalty * weight, error.sum())
+    held = [np.bincount(index, np.repeat(toxic == y, sizes), FEATURES) + 1 for y in (1, 0)]
+    ratio = np.log(held[0] / (toxic.sum() + 2)) - np.log(held[1] / ((1 - toxic).sum() + 2))
+    ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - 3 * np.sqrt(1 / held[0] + 1 / held[1]), 0)
+
+    own = np.flatnonzero(ratio)
+    place = np.full(FEATURES, -1)
+    place[own] = np.arange(len(own))
+    used = place[index] >= 0
+    text, feature, scale = np.repeat(np.arange(len(rows)), sizes)[used], place[index[used]], ratio[own]
+    weight = np.zeros(len(own) + 1)  # the last one is the bias
+    speed, squares = np.zeros_like(weight), np.zeros_like(weight)
+    for step in range(1, steps + 1):  # gradient descent with a step size for each weight (Adam)
+        margin = np.bincount(text, (weight[:-1] * scale)[feature], len(rows)) + weight[-1]
+        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) / len(rows)
+        slope = np.append(np.bincount(feature, error[text], len(own)) * scale + penalty * weight[:-1], error.sum())
         speed = 0.9 * speed + 0.1 * slope
         squares = 0.99 * squares + 0.01 * slope**2
-        move = speed / (1 - 0.9**step) / (np.sqrt(squares / (1 - 0.99**step)) + 1e-6) * 0.02
-        weight, bias = weight - move[:-1], bias - float(move[-1])
-    return Model((weight * ratio).astype(np.float32), bias)
+        weight -= rate * speed / (1 - 0.9**step) / (np.sqrt(squares / (1 - 0.99**step)) + 1e-6)
+    weights = np.zeros(FEATURES, np.float32)
+    weights[own] = weight[:-1] * scale
+    return Model(weights, float(weight[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, max_per_class: int = MAX_PER_CLASS) -> Model:
