@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, packing, quality, sharding, simhash, toxicity, warc
+from ledgerwatch.llm import bpe, language_model, packing, quality, sharding, simhash, toxicity, vectors, warc
 from ledgerwatch.sources.storage import new_table_dir, read_table
 
 SHARDS = sharding.grid(regions=4, racks=2, shards=2)
@@ -85,3 +85,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(remainder("doc_id", 4) == 2, F.lit(False))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scores(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return vectors.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, "vec_id", "embedding")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under models that have not seen the held-out ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = language_model.score(docs, "doc_id", "text", remainder("doc_id", 7) != 2)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), *columns)
