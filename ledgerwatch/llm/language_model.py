@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.common import save
 
 #: Longest context in bytes.
-DEPTH = 4
+DEPTH = 5
 #: Grams in the table that goes to every task. If a corpus has more, contexts are made shorter until
 #: they fit; there are at most 256 ** 2 pairs, so this always ends.
 MAX_GRAMS = 8_000_000

@@ -129,14 +129,15 @@ def search(
     asking = save(rows.filter("asks").select("entry", F.col("id").alias("query_id")), "queries")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     count, longest = entries.agg(F.count("*"), F.max(norm)).first()
-    sample = entries.orderBy("entry").limit(MAX_SAMPLE).select("vector").toPandas()["vector"]
+    sample = entries.orderBy("entry").limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    sample = sample.flatten().to_numpy().reshape(len(sample), -1)
 
     def lifted(vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         return np.column_stack([vectors, rest]) / longest
 
     lists = max(1, min(count // LIST, len(sample) // MIN_BEHIND))
-    centroids = base.sparkSession.sparkContext.broadcast(Centroids(lifted(_stack(sample)), lists))
+    centroids = base.sparkSession.sparkContext.broadcast(Centroids(lifted(sample), lists))
 
     def file(batches):
         for batch in batches:
