@@ -5,7 +5,7 @@ streamed, edits that replace what stood before, and regenerations that discard i
 message is folded from its own events, then each conversation is rendered with its turns marked.
 Everything is made of built-in expressions and aggregates.
 
-A turn reads `<|role|>`, a line break, the text, `<|>` and a line break. In a text, a backslash
+A turn reads `<|role|>`, a line break, the text, `<|/|>` and a line break. In a text, a backslash
 stands before each backslash and inside each `<|` and `|>`, so no text can end a turn or open one.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Kinds of events: text to append, a text that replaces the message so far, a fresh start.
 DELTA, EDIT, REGENERATE = "delta", "edit", "regenerate"
 
-END = "<|>\n"
+END = "<|/|>\n"
 LOSS_ROLE = "assistant"
 
 
@@ -27,7 +27,7 @@ def escape(text: Column) -> Column:
 
 def escape_role(role: Column) -> Column:
     """Roles stand inside a mark, so all of its characters are escaped."""
-    return F.regexp_replace(role, r"[\\<|>]", r"\\$0")
+    return F.regexp_replace(role, r"[\\<|>/]", r"\\$0")
 
 
 def unescape(text: Column) -> Column:
@@ -84,7 +84,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a training text as an array of (role, text)."""
-    parts = F.split(formatted, r"<\|>\n")
+    parts = F.split(formatted, r"<\|/\|>\n")
 
     def turn(part: Column) -> Column:
         halves = F.split(part, r"\|>\n", 2)

@@ -142,13 +142,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
     chain = chain.join(far, ["file", "start"], "left").withColumn("opens", opened)
     chain = chain.withColumn("run", F.last(F.when(F.col("opens"), F.col("start")), True).over(order))
     runs = chain.groupBy("file", "run").agg(F.max_by("to", "start").alias("to")).withColumnRenamed("run", "start")
-    reached = _reachable(runs).select("file", F.col("start").alias("run"), F.lit(True).alias("true"))
+    reached = _reachable(runs).select("file", F.col("start").alias("run"), F.lit(True).alias("certain"))
     judged = chain.join(reached, ["file", "run"], "left")
 
     # Nearly all records are one candidate each. The others are put together from theirs.
-    broken = judged.filter("true is null or to <> stop and to is not null or to is null")
+    broken = judged.filter("certain is null or to is null or to <> stop")
     along = Window.partitionBy("file").orderBy("start")
-    owner = F.last(F.when(F.col("true"), F.struct("start", "to")), True).over(along)
+    owner = F.last(F.when(F.col("certain"), F.struct("start", "to")), True).over(along)
     owned = broken.withColumn("owner", owner).select("file", "start", "owner.to", F.col("owner.start").alias("record"))
     owned = save(owned.withColumn("inside", F.coalesce(F.col("start") < F.col("to"), F.lit(False))), "broken")
     marked = parts.filter("start >= 0").select("file", "start", "value")
