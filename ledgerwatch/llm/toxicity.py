@@ -63,17 +63,17 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, steps: int = 300, rate: float
     if not 0 < toxic.sum() < len(toxic):
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6)
         return Model(np.zeros(FEATURES, np.float32), float(np.log(share / (1 - share))))
-    sizes = np.array([len(r) for r in rows])
-    index = np.concatenate(rows)
-    held = [np.bincount(index, np.repeat(toxic == y, sizes), FEATURES) + 1 for y in (1, 0)]
+    held = np.ones((2, FEATURES))  # texts with each feature: toxic ones, then others
+    for own, label in zip(rows, toxic):
+        held[0 if label else 1, own] += 1
     ratio = np.log(held[0] / (toxic.sum() + 2)) - np.log(held[1] / ((1 - toxic).sum() + 2))
     ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - 3 * np.sqrt(1 / held[0] + 1 / held[1]), 0)
 
     own = np.flatnonzero(ratio)
     place = np.full(FEATURES, -1)
     place[own] = np.arange(len(own))
-    used = place[index] >= 0
-    text, feature, scale = np.repeat(np.arange(len(rows)), sizes)[used], place[index[used]], ratio[own]
+    kept = [found[found >= 0] for found in (place[r] for r in rows)]
+    text, feature, scale = np.repeat(np.arange(len(rows)), [len(k) for k in kept]), np.concatenate(kept), ratio[own]
     weight = np.zeros(len(own) + 1)  # the last one is the bias
     speed, squares = np.zeros_like(weight), np.zeros_like(weight)
     for step in range(1, steps + 1):  # gradient descent with a step size for each weight (Adam)
@@ -106,7 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str
     sample = sample.union(known.filter("_toxic = 1").orderBy(*first).limit(max_per_class))
     texts = docs.select(doc_id, F.col(text).alias("_text")).join(F.broadcast(sample), doc_id)
     rows = texts.select(packed("_text").alias("features"), "_toxic").toArrow()
-    return fit([np.frombuffer(x, np.int32) for x in rows["features"].to_pylist()], np.array(rows["_toxic"].to_pylist()))
+    found = [np.frombuffer(x.as_buffer(), np.int32) for part in rows["features"].chunks for x in part]
+    return fit(found, np.array(rows["_toxic"].to_pylist()))
 
 
 def scores(text: Column, model: Model) -> Column:
