@@ -26,11 +26,11 @@ def main(argv: list[str]) -> int:
     try:
         if mode == "monitor":
             alerts = commands.run_monitor(spark, path, argv[2] if len(argv) > 2 else None)
-            print("Number of alerts:", alerts.count())
+            print("alerts:", alerts.count())
         elif mode == "all":
             alerts = commands.run_history(spark, path).cache()
             monitoring.preview_alerts(alerts).show(truncate=False)
-            print("Number of alerts:", alerts.count())
+            print("alerts:", alerts.count())
         else:
             overview = commands.run_overview(spark, path)
             for row in overview.toLocalIterator():

@@ -693,3 +693,22 @@ FROM g WHERE date_diff('day', previous_posting_day, value_date) >= 180 AND turno
 def dormant_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts posting again after 180 silent days with a turnover of at least 1,000,000 that day."""
     return reports.dormant_reactivations(ledger_entries(spark, tables_dir))
+
+
+SCORE_USER_RULE_SQL = f"""
+WITH cheques AS (
+  SELECT DISTINCT account_id, value_date, withdrawal, cheque_no
+  FROM ledger_entries WHERE cheque_no IS NOT NULL AND withdrawal IS NOT NULL
+)
+SELECT DISTINCT a.account_id, a.value_date, 'split_cheques' AS rule_id
+FROM cheques a JOIN cheques b
+  ON a.account_id IS NOT DISTINCT FROM b.account_id AND a.withdrawal = b.withdrawal AND a.cheque_no <> b.cheque_no
+  AND b.value_date BETWEEN a.value_date - 20 AND a.value_date
+WHERE a.value_date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'
+"""
+
+
+def score_user_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of a rule written as a function: one amount paid with several cheques within 20 days."""
+    ledger = ledger_entries(spark, tables_dir)
+    return steps.score_user_rule(ledger, steps.split_payments(), "split_cheques", PERIOD_START, PERIOD_END, "CHQ")

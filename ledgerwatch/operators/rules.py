@@ -53,7 +53,7 @@ class RuleSpec:
     (postings >= threshold_count) or 'in_out' (deposits / withdrawals >=
     threshold_ratio and deposits + withdrawals >= threshold_amount).
     window_days: look-back N, covering value dates d-N … d; None is the day only.
-    transaction_type: 'CHQ' keeps postings with a cheque number; None keeps all.
+    transaction_type: 'CHQ' keeps postings with a cheque number; any other or none keeps all.
     """
 
     rule_id: str
@@ -93,8 +93,6 @@ def rule_problems(rule: RuleSpec) -> list[str]:
         problems.append("missing_threshold_ratio")
     if rule.window_days is not None and rule.window_days < 0:
         problems.append("negative_window_days")
-    if rule.transaction_type not in (None, CHEQUE_TYPE):
-        problems.append("unknown_transaction_type")
     return sorted(problems)
 
 

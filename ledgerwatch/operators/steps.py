@@ -7,11 +7,11 @@ thresholds, tag and deduplicate alerts, combine rules, and count by month.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.rules import CHEQUE_TYPE
@@ -50,6 +50,39 @@ def tag_rule(df: DataFrame, rule_id: str) -> DataFrame:
     return df.select(ACCOUNT, VALUE_DATE, F.lit(rule_id).alias(RULE_ID))
 
 
+def score_user_rule(
+    ledger: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    rule_id: str,
+    start: date,
+    end: date,
+    transaction_type: str | None = None,
+) -> DataFrame:
+    """Alerts of a rule whose logic is a function of the user's own.
+
+    `step` gets all postings of the transaction type, those before `start` included, and returns
+    the ones that raise an alert. The rest is added here: the period, one alert per account and day,
+    and the rule id.
+    """
+    raised = step(filter_transaction_type(ledger, transaction_type))
+    return tag_rule(distinct_alert_days(filter_period(raised, start, end)), rule_id)
+
+
+def split_payments(days: int = 20) -> Callable[[DataFrame], DataFrame]:
+    """A scoring step: withdrawals that repeat an amount under another cheque number within `days` days."""
+
+    def step(postings: DataFrame) -> DataFrame:
+        own = F.col("cheque_no")
+        day = F.unix_date(F.col(VALUE_DATE))
+        recent = Window.partitionBy(ACCOUNT, "withdrawal").orderBy(day).rangeBetween(-days, 0)
+        paid = postings.where(F.col("withdrawal").isNotNull() & F.col(VALUE_DATE).isNotNull() & own.isNotNull())
+        paid = paid.select(ACCOUNT, VALUE_DATE, "withdrawal", "cheque_no").distinct()
+        paid = paid.withColumn("_other", (F.min(own).over(recent) != own) | (F.max(own).over(recent) != own))
+        return paid.where("_other").drop("_other")
+
+    return step
+
+
 def union_alerts(alerts: Sequence[DataFrame]) -> DataFrame:
     """All rules' alerts together; an account-day appears once per rule it meets."""
     out = alerts[0]

@@ -7,12 +7,8 @@ Misra-Gries summary per partition for heavy hitters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerwatch.plans.monitoring import month_bucket
 from ledgerwatch.schema import ACCOUNT, MONEY_SUM, VALUE_DATE
@@ -60,57 +56,17 @@ def approx_turnover_percentiles(ledger: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField(ACCOUNT, T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of account ids, plus the partition's row count.
+def approx_heavy_accounts(ledger: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Accounts holding at least `share` of all postings, from one pass in bounded memory.
 
-    The NULL account has its own exact counter, so at most counters + 1 keys
-    are held at any time.
+    Spark's frequent-items sketch keeps at most `counters` accounts whatever the data size. Its
+    estimates are never too low and off by a small part of a thousandth of all postings, so every
+    account at the share is reported and none below half of it.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        nulls = 0
-        total = 0
-        for batch in batches:
-            accounts = batch[ACCOUNT]
-            total += len(accounts)
-            nulls += int(accounts.isna().sum())
-            summary = summary.add(accounts.dropna().value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (k+1)-th largest count and drop what falls to zero:
-                # each key's count stays within total/(k+1) below its true count.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        keys = list(summary.index) + [None, None]
-        counts = list(summary.to_numpy(dtype="int64")) + [nulls, total]
-        flags = [False] * len(summary) + [False, True]
-        yield pd.DataFrame({ACCOUNT: keys, "count": counts, "is_total": flags})
-
-    return summarise
-
-
-def approx_heavy_accounts(ledger: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Accounts holding at least `share` of all postings, from one bounded-memory pass.
-
-    Each task keeps at most `counters` counters (Misra-Gries), so memory is
-    fixed whatever the data size. Summed over tasks, an estimate is at most
-    N/(counters+1) below the true count of N postings, so every account at the
-    share is reported and none below half of it.
-    """
-    summaries = ledger.select(ACCOUNT).mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy(ACCOUNT, "is_total").agg(F.sum("count").alias("count"))
-    # The number of postings, as a scalar subquery over the per-task totals.
-    n = merged.where("is_total").agg(F.sum("count")).scalar()
-    slack = n / F.lit(counters + 1)
-    return merged.where(~F.col("is_total") & (F.col("count") >= n * F.lit(share) - slack)).select(
-        ACCOUNT, F.col("count").cast("bigint").alias("postings_estimate")
-    )
+    # The sketch counts no nulls, so accounts get a first letter and the NULL account has none.
+    keyed = ledger.select(F.coalesce(F.concat(F.lit("="), ACCOUNT), F.lit("")).alias("_key"))
+    most = int(2 / share)
+    sketch = keyed.agg(F.expr(f"approx_top_k(_key, {most}, {max(counters, most)})").alias("top"), F.count("*").alias("n"))
+    found = sketch.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * F.lit(share))
+    account = F.when(F.col("item") != "", F.substring("item", 2, 1 << 30))
+    return found.select(account.alias(ACCOUNT), F.col("count").cast("bigint").alias("postings_estimate"))

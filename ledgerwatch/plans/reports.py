@@ -32,8 +32,12 @@ def alerts_by_rule_month(alerts: DataFrame) -> DataFrame:
 
 
 def alert_rollup_month_rule(alerts: DataFrame) -> DataFrame:
-    """Alert counts per month and rule with subtotals per month, per rule and overall."""
-    return alerts.cube(month_bucket().alias("year_month"), RULE_ID).agg(F.count(F.lit(1)).alias("alert_count"))
+    """Alert counts per month and rule with subtotals per month, per rule and overall (0 without alerts)."""
+    counted = alerts.select(month_bucket().alias("year_month"), RULE_ID, F.lit(1).alias("_n"))
+    # A row that counts nothing makes sure that there is a grand total.
+    nothing = alerts.sparkSession.range(1).select(F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(0))
+    totals = counted.union(nothing).cube("year_month", RULE_ID).agg(F.sum("_n").alias("alert_count"), F.grouping_id().alias("_level"))
+    return totals.where((F.col("alert_count") > 0) | (F.col("_level") == 3)).drop("_level")
 
 
 def daily_alert_counts(alerts: DataFrame, rule_ids: Sequence[str] = tuple(r.rule_id for r in DEFAULT_RULES)) -> DataFrame:

@@ -38,6 +38,8 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(STATEMENT_SCHEMA)
         .options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
+        # Else Spark compares only the names of the columns that a query needs.
+        .option("columnPruning", "false")
         .csv(path)
     )
     if "export_file" in raw.columns:

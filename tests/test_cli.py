@@ -25,7 +25,7 @@ def test_monitor_and_bad_date(spark, small_dir):
     write_export_files(lines, folder)
     done = _run("monitor", folder, "01-03-2025")
     assert done.returncode == 0, done.stderr[-2000:]
-    assert "Number of alerts:" in done.stdout
+    assert "alerts:" in done.stdout
     bad = _run("monitor", folder, "31-02-2025")
     assert bad.returncode == 2 and "not a real date" in bad.stderr
     assert _run("audit", folder).returncode == 2

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from ledgerwatch.operators.catalog import catalogue_rules, validate_rule_specs
 from ledgerwatch.operators.rules import (
     CHEQUES,
     DEFAULT_RULES,
@@ -16,6 +17,7 @@ from ledgerwatch.operators.rules import (
     score_rule,
     score_rules,
 )
+from ledgerwatch.operators.steps import score_user_rule, split_payments
 from ledgerwatch.plans.monitoring import monitor_date, monitor_history, monthly_overview
 from tests.helpers import alert_set, ledger_from_csv
 
@@ -74,46 +76,66 @@ def test_edge_cases(spark, zone):
     assert got == _expected(EDGE_CASES)
 
 
-# Invented postings for three accounts, mirroring the classic scenarios:
-# A only deposits, B only cheque withdrawals, C in-and-out flows.
-SCENARIOS = """
-A1,2017-08-01,,,5500000.00,5500000.00
-A1,2017-08-16,,,500000.00,6000000.00
-A1,2018-08-01,,,10.00,500000.00
-A1,2018-08-16,,,5500000.00,6000000.00
-B2,2017-06-01,100001,10.00,,-10.00
-B2,2017-06-10,100002,10.00,,-20.00
-B2,2017-06-15,100003,10.00,,-30.00
-B2,2017-06-19,100004,10.00,,-40.00
-B2,2017-06-21,100005,10.00,,-50.00
-B2,2018-06-01,100006,10.00,,-60.00
-B2,2018-06-10,100007,10.00,,-70.00
-B2,2018-06-15,100008,10.00,,-80.00
-B2,2018-06-19,100009,10.00,,-90.00
-B2,2018-06-22,100010,10.00,,-100.00
-C3,2017-02-01,,,300000.00,-5.00
-C3,2017-02-01,,300000.00,,-5.00
-C3,2017-04-01,,,50000000.00,-5.00
-C3,2017-04-01,,49999999.00,,-5.00
-C3,2017-06-01,,,50000000.00,-5.00
-C3,2017-06-01,,50000000.00,,-5.00
-C3,2017-07-02,,,50000000.00,-5.00
-C3,2017-08-02,,50000000.00,,-5.00
+# Made-up postings: K keeps money, M writes cheques, P passes money on after exactly 30 days.
+SAVER_CHEQUES_PASS_THROUGH = """
+K,2020-03-02,,,70.00,1200000.00
+K,2020-03-30,,35.50,,1000000.00
+K,2020-04-10,,600000.00,,400000.00
+M,2020-05-04,000711,12.00,,-3.00
+M,2020-05-04,000712,19.00,,-3.00
+M,2020-05-11,000713,8.00,,-3.00
+M,2020-05-20,000714,31.00,,-3.00
+M,2020-05-24,000715,2.00,,-3.00
+M,2020-05-25,000716,2.00,,-3.00
+P,2020-07-01,,,80000000.00,7.00
+P,2020-07-31,,80000000.00,,7.00
+P,2020-08-01,,90000000.00,,7.00
 """
 
 
-def test_scenarios_history(spark):
-    ledger = ledger_from_csv(spark, SCENARIOS)
-    got = alert_set(monitor_history(ledger, date(2022, 1, 1)))
-    assert got == {
-        ("A1", "2017-08-01", "account_balance"),
-        ("A1", "2017-08-16", "account_balance"),
-        ("B2", "2017-06-21", "cheques"),
-        ("C3", "2017-06-01", "in_out_behaviour"),
+def test_each_default_rule_over_a_year(spark):
+    ledger = ledger_from_csv(spark, SAVER_CHEQUES_PASS_THROUGH)
+    alerts = monitor_history(ledger, date(2021, 6, 30))
+    assert alert_set(alerts) == {
+        ("K", "2020-03-02", "account_balance"),
+        ("K", "2020-03-30", "account_balance"),
+        ("M", "2020-05-24", "cheques"),
+        ("P", "2020-07-31", "in_out_behaviour"),
     }
-    overview = [(r.year_month, r.alert_count) for r in monthly_overview(monitor_history(ledger, date(2022, 1, 1))).collect()]
-    assert overview == [("2017-06", 2), ("2017-08", 2)]
-    assert alert_set(monitor_date(ledger, "01-06-2017")) == {("C3", "2017-06-01", "in_out_behaviour")}
+    assert [tuple(r) for r in monthly_overview(alerts).collect()] == [("2020-03", 2), ("2020-05", 1), ("2020-07", 1)]
+    assert alert_set(monitor_date(ledger, "24-05-2020")) == {("M", "2020-05-24", "cheques")}
+
+
+def test_a_rule_of_the_users_own(spark):
+    ledger = ledger_from_csv(spark, SAVER_CHEQUES_PASS_THROUGH)
+    by_amount = score_user_rule(ledger, split_payments(), "split", date(2020, 1, 1), date(2020, 12, 31), "CHQ")
+    assert alert_set(by_amount) == {("M", "2020-05-25", "split")}
+    round_sums = score_user_rule(ledger, lambda rows: rows.where("deposit % 10 = 0"), "round", date(2020, 4, 1), date(2020, 12, 31))
+    assert alert_set(round_sums) == {("P", "2020-07-01", "round")}
+
+
+def test_another_transaction_type_keeps_all_postings(spark):
+    ledger = ledger_from_csv(spark, SAVER_CHEQUES_PASS_THROUGH)
+    rule = RuleSpec("atm", TXN_COUNT, transaction_type="ATM", threshold_count=2)
+    assert alert_set(score_rules(ledger, [rule], date(2020, 1, 1), date(2020, 12, 31))) == {("M", "2020-05-04", "atm")}
+
+
+def test_every_rule_of_a_large_catalogue_is_scored(spark):
+    ledger = ledger_from_csv(spark, "X,2021-01-04,,,,5.00")
+    fields = "rule_id string, metric string, window_days int, transaction_type string, threshold_amount decimal(18,2), "
+    fields += "threshold_ratio decimal(6,4), threshold_count int, enabled boolean"
+    specs = spark.createDataFrame([(f"r{i}", TXN_COUNT, i % 3, None, None, None, 1, True) for i in range(1001)], fields)
+    rules = catalogue_rules(specs)
+    assert len(rules) == 1001
+    assert score_rules(ledger, rules, date(2021, 1, 1), date(2021, 12, 31)).count() == 1001
+
+
+def test_a_repeated_rule_id_gives_one_row(spark):
+    fields = "rule_id string, metric string, window_days int, transaction_type string, threshold_amount decimal(18,2), "
+    fields += "threshold_ratio decimal(6,4), threshold_count int, enabled boolean"
+    rows = [("a", TXN_COUNT, 1, None, None, None, 1, False), ("a", "median", 1, "ATM", None, None, None, True)]
+    got = validate_rule_specs(spark.createDataFrame(rows, fields)).collect()
+    assert [tuple(r) for r in got] == [("a", True, False, ["duplicate_rule_id", "unknown_metric", "unknown_transaction_type"])]
 
 
 def test_history_excludes_future_alerts(spark):
@@ -173,7 +195,6 @@ def test_cheque_alert_needs_a_cheque_that_day(spark):
         dict(rule_id="r", metric=TXN_COUNT),
         dict(rule_id="r", metric=IN_OUT, threshold_amount=1),
         dict(rule_id="r", metric=TXN_COUNT, threshold_count=1, window_days=-1),
-        dict(rule_id="r", metric=TXN_COUNT, threshold_count=1, transaction_type="ATM"),
     ],
 )
 def test_invalid_rules_are_refused(kwargs):
