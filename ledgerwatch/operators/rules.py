@@ -22,6 +22,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -278,6 +279,10 @@ def explode_alerts(flagged: DataFrame, rule_ids: Sequence[str], flag_columns: Se
     return flagged.where(any_flag).select(*keys, VALUE_DATE, F.explode(labels).alias(RULE_ID))
 
 
+#: Rules scored in one pass over the ledger.
+RULES_PER_PASS = 100
+
+
 def score_rules(
     ledger: DataFrame,
     rules: Sequence[RuleSpec] = DEFAULT_RULES,
@@ -290,9 +295,13 @@ def score_rules(
     Earlier history inside the look-back counts; later rows do not matter and
     are not read. An account-day meeting two rules gives two rows. `keys`
     may add columns in front of the account (for example a data scope) that
-    windows are partitioned by as well.
+    windows are partitioned by as well. More than RULES_PER_PASS rules take several passes,
+    since the plan of a pass grows with its rules.
     """
     _check_rules(rules)
+    if len(rules) > RULES_PER_PASS:
+        parts = [rules[i : i + RULES_PER_PASS] for i in range(0, len(rules), RULES_PER_PASS)]
+        return reduce(DataFrame.union, (score_rules(ledger, part, start, end, keys) for part in parts))
     rows = restrict_dates(ledger, lookback_start(start, rules), end)
     metrics = with_rule_metrics(daily_measures(rows, rules, keys=keys), rules, keys=keys)
     flag_columns = [f"_flag{i}" for i in range(len(rules))]

@@ -120,14 +120,18 @@ def test_another_transaction_type_keeps_all_postings(spark):
     assert alert_set(score_rules(ledger, [rule], date(2020, 1, 1), date(2020, 12, 31))) == {("M", "2020-05-04", "atm")}
 
 
-def test_every_rule_of_a_large_catalogue_is_scored(spark):
-    ledger = ledger_from_csv(spark, "X,2021-01-04,,,,5.00")
+def test_every_rule_of_a_large_catalogue_is_read(spark):
     fields = "rule_id string, metric string, window_days int, transaction_type string, threshold_amount decimal(18,2), "
     fields += "threshold_ratio decimal(6,4), threshold_count int, enabled boolean"
     specs = spark.createDataFrame([(f"r{i}", TXN_COUNT, i % 3, None, None, None, 1, True) for i in range(1001)], fields)
-    rules = catalogue_rules(specs)
-    assert len(rules) == 1001
-    assert score_rules(ledger, rules, date(2021, 1, 1), date(2021, 12, 31)).count() == 1001
+    assert len(catalogue_rules(specs)) == 1001
+
+
+def test_rules_beyond_one_pass_are_scored_too(spark, monkeypatch):
+    monkeypatch.setattr("ledgerwatch.operators.rules.RULES_PER_PASS", 2)
+    ledger = ledger_from_csv(spark, "X,2021-01-04,,,,5.00")
+    rules = [RuleSpec(f"r{i}", TXN_COUNT, threshold_count=1) for i in range(5)]
+    assert score_rules(ledger, rules, date(2021, 1, 1), date(2021, 12, 31)).count() == 5
 
 
 def test_a_repeated_rule_id_gives_one_row(spark):
