@@ -29,6 +29,21 @@ def test_continuity_flags_only_the_broken_posting(spark):
     assert [(r.booking_date, r.balance) for r in flagged] == [(d0 + timedelta(days=2), Decimal("85.00"))]
 
 
+def test_continuity_judges_first_days_and_postings_without_movement(spark):
+    d0 = date(2021, 1, 1)
+    rows = [
+        _row("jump", d0, None, Decimal("100.00"), Decimal("100.00")),
+        _row("jump", d0 + timedelta(days=1), None, None, Decimal("999.00")),
+        _row("still", d0, None, Decimal("100.00"), Decimal("100.00")),
+        _row("still", d0 + timedelta(days=1), None, None, Decimal("100.00")),
+        # Two postings of the first day that cannot both be the earliest.
+        _row("first", d0, None, Decimal("10.00"), Decimal("10.00")),
+        _row("first", d0, None, Decimal("10.00"), Decimal("70.00")),
+    ]
+    flagged = balance_continuity_check(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
+    assert sorted((r.account_id, int(r.balance)) for r in flagged) == [("first", 10), ("first", 70), ("jump", 999)]
+
+
 def test_anomalies_flag_a_spike(spark):
     d0 = date(2021, 1, 1)
     rows = [_row("a", d0 + timedelta(days=i), Decimal(100 + i % 7), None, Decimal("0")) for i in range(60)]
@@ -79,10 +94,13 @@ def test_continuity_matches_brute_force(spark, small_dir):
         by_account.setdefault(r.account_id, {}).setdefault(r.booking_date, []).append((r.balance, net))
     expected = []
     for account, days in by_account.items():
-        ordered = sorted(days)
-        for previous, day in zip(ordered, ordered[1:]):
-            known = {b for b, _ in days[day]} | {b for b, _ in days[previous]}
-            expected += [(account, day, b) for b, n in days[day] if b - n not in known]
+        before: list = []
+        for first, day in zip([True] + [False] * len(days), sorted(days)):
+            held = [b for b, _ in days[day]]
+            broken = [(b, b - n) for i, (b, n) in enumerate(days[day]) if b - n not in before + held[:i] + held[i + 1 :]]
+            if not first or len({implied for _, implied in broken}) > 1:
+                expected += [(account, day, b) for b, _ in broken]
+            before = held
     got = [(r.account_id, r.booking_date, r.balance) for r in balance_continuity_check(ledger).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
