@@ -2,7 +2,7 @@
 
 A tokenizer file names the vocabulary, the merge ranks and how texts are normalised and cut
 into words. All words of a batch of texts that are not known yet are encoded together: every
-adjacent pair of symbols is mapped to all places where it occurs, the pair of lowest rank is
+adjacent pair of symbols that can merge is mapped to all its places, the pair of lowest rank is
 merged in all its places at once, and only the lists of the pairs next to those places change.
 """
 
@@ -50,10 +50,9 @@ class Codec:
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
         self.symbol = {i: s for s, i in [*self.vocab.items(), *special.items()]}
         self.bytes = dict(enumerate(byte_letters()))
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(model["merges"]):
-            a, b = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[self.vocab[a], self.vocab[b]] = (rank, self.vocab[a + b])
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+        self.merges = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
         self.words: dict[str, bytes] = {}
 
     def merge(self, words: list[str]) -> list[list[int]]:
@@ -64,46 +63,39 @@ class Codec:
             letters = [*word[:-1], word[-1:] + self.suffix] if word else []
             ids.extend(self.vocab[x] for x in letters if x in self.vocab)
             ends.append(len(ids))
-        total = len(ids)
-        before, after = list(range(-1, total - 1)), list(range(1, total + 1))
-        start = 0
-        for end in ends:
-            if end > start:
-                before[start] = after[end - 1] = -1
-            start = end
-
-        places: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for i, j in enumerate(after):
-            if j >= 0:
-                places[ids[i], ids[j]].append(i)
-        merges = self.merges
-        active = [(merges[pair][0], pair) for pair in places if pair in merges]
+            ids.append(-1)  # part of no pair, so words stay apart
+        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+
+        # The places of each pair that can merge, under the rank of its merge.
+        ranks = self.ranks
+        places: dict[int, list[int]] = defaultdict(list)
+        for i, pair in enumerate(zip(ids, ids[1:])):
+            if pair in ranks:
+                places[ranks[pair]].append(i)
+        active = list(places)
         heapq.heapify(active)
         while active:
-            _, pair = heapq.heappop(active)
-            merged = merges[pair][1]
-            fresh = set()
+            rank = heapq.heappop(active)
+            left, right, merged = self.merges[rank]
             # In ascending order, so of overlapping places the first one wins.
-            for i in sorted(places.pop(pair, ())):
+            for i in sorted(places.pop(rank)):
                 j = after[i]
-                if j < 0 or ids[i] != pair[0] or ids[j] != pair[1]:
+                if ids[i] != left or ids[j] != right:
                     continue  # a merge nearby has used one of its symbols
                 ids[i], ids[j] = merged, -1
                 after[i] = k = after[j]
-                if k >= 0:
-                    before[k] = i
-                    places[merged, ids[k]].append(i)
-                    fresh.add((merged, ids[k]))
-                if (h := before[i]) >= 0:
-                    places[ids[h], merged].append(h)
-                    fresh.add((ids[h], merged))
-            for new in fresh:
-                if new in merges:
-                    heapq.heappush(active, (merges[new][0], new))
+                before[k] = i
+                h = before[i]
+                for place, pair in ((i, (merged, ids[k])), (h, (ids[h], merged))):
+                    if pair in ranks:
+                        new = ranks[pair]
+                        if new not in places:
+                            heapq.heappush(active, new)
+                        places[new].append(place)
         out, start = [], 0
         for end in ends:
             out.append([x for x in ids[start:end] if x >= 0])
-            start = end
+            start = end + 1
         return out
 
     def letters(self, chunk: str) -> list[str]:
