@@ -23,6 +23,9 @@ from tokenizers import Tokenizer
 #: Words whose ids a task remembers; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
 
+#: Characters of text whose words are encoded together, but for longer texts.
+TOGETHER = 1 << 23
+
 
 def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if it prints, else the next free one from U+0100."""
@@ -49,67 +52,80 @@ class Codec:
         self.special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
         self.symbol = {i: s for s, i in [*self.vocab.items(), *special.items()]}
-        self.bytes = dict(enumerate(byte_letters()))
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         self.merges = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs]
-        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
+        # The ids of the 256 bytes, inside a word and at its end.
+        self.inner = np.array([self.vocab[x] for x in byte_letters()], np.int64)
+        self.last = np.array([self.vocab[x + self.suffix] for x in byte_letters()], np.int64)
+        # All pairs that can merge as one ascending number each, and their ranks.
+        self.base = max(self.symbol) + 2
+        codes = np.array([left * self.base + right for left, right, _ in self.merges] + [np.iinfo(np.int64).max])
+        self.rank = np.argsort(codes)
+        self.codes = codes[self.rank]
         self.words: dict[str, bytes] = {}
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word of byte letters. The word's last letter carries the word-end suffix."""
-        ids: list[int] = []
-        ends: list[int] = []
-        for word in words:
-            letters = [*word[:-1], word[-1:] + self.suffix] if word else []
-            ids.extend(self.vocab[x] for x in letters if x in self.vocab)
-            ends.append(len(ids))
-            ids.append(-1)  # part of no pair, so words stay apart
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+    def mergeable(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the pairs can merge, and the ranks of these."""
+        codes = left * self.base + right
+        at = self.codes.searchsorted(codes)
+        found = (self.codes[at] == codes).nonzero()[0]
+        return found, self.rank[at[found]]
+
+    def merge(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words aren't empty and hold no line breaks."""
+        letters = np.frombuffer("".join(w + "\n" for w in words).encode(), np.uint8)
+        ids, ends = self.inner[letters], (letters == 10).nonzero()[0]
+        ids[ends - 1] = self.last[letters[ends - 1]]
+        ids[ends] = -1  # part of no pair, so words stay apart
+        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
 
         # The places of each pair that can merge, under the rank of its merge.
-        ranks = self.ranks
         places: dict[int, list[int]] = defaultdict(list)
-        for i, pair in enumerate(zip(ids, ids[1:])):
-            if pair in ranks:
-                places[ranks[pair]].append(i)
+        found, ranks = self.mergeable(ids[:-1], ids[1:])
+        order = np.argsort(ranks, kind="stable")
+        own, starts = np.unique(ranks[order], return_index=True)
+        for rank, group in zip(own.tolist(), np.split(found[order], starts[1:])):
+            places[rank] = group.tolist()
         active = list(places)
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
-            # In ascending order, so of overlapping places the first one wins.
-            for i in sorted(places.pop(rank)):
-                j = after[i]
-                if ids[i] != left or ids[j] != right:
-                    continue  # a merge nearby has used one of its symbols
-                ids[i], ids[j] = merged, -1
-                after[i] = k = after[j]
-                before[k] = i
-                h = before[i]
-                for place, pair in ((i, (merged, ids[k])), (h, (ids[h], merged))):
-                    if pair in ranks:
-                        new = ranks[pair]
-                        if new not in places:
-                            heapq.heappush(active, new)
-                        places[new].append(place)
-        out, start = [], 0
-        for end in ends:
-            out.append([x for x in ids[start:end] if x >= 0])
-            start = end + 1
-        return out
-
-    def letters(self, chunk: str) -> list[str]:
-        """The words of a chunk of text without white space, in byte letters."""
-        normal = self.normalizer.normalize_str(chunk)
+            i = np.unique(np.array(places.pop(rank)))
+            j = after[i]
+            still = (ids[i] == left) & (ids[j] == right)  # else a merge nearby has used a symbol
+            i, j = i[still], j[still]
+            if left == right and len(i) > 1:  # of places that overlap, every other one merges
+                n = np.arange(len(i))
+                first = np.maximum.accumulate(np.where(np.append(True, i[1:] != j[:-1]), n, 0))
+                i, j = i[(n - first) % 2 == 0], j[(n - first) % 2 == 0]
+            ids[i], ids[j] = merged, -1
+            after[i] = k = after[j]
+            before[k] = i
+            h = before[i]
+            at = np.concatenate([i, h])
+            found, ranks = self.mergeable(ids[at], ids[np.concatenate([k, i])])
+            for new, place in zip(ranks.tolist(), at[found].tolist()):
+                if new not in places:
+                    heapq.heappush(active, new)
+                places[new].append(place)
+        left = ids >= 0
+        stops = (4 * np.cumsum(left)[ends]).tolist()
+        out = ids[left].astype("<u4").tobytes()
+        return [out[a:b] for a, b in zip([0, *stops], stops)]
+
+    def cut_words(self, normal: str) -> list[str]:
+        """The words of a normalised chunk of text without white space."""
         if normal.isalpha():  # one word; the splitter would say the same at more cost
-            return [normal.encode().decode("latin-1").translate(self.bytes)]
-        return [word for word, _ in self.splitter.pre_tokenize_str(normal)]
+            return [normal]
+        return [normal[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(normal)]
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the ids of chunks of text that hold no white space."""
-        parts = {c: self.letters(c) for c in chunks}
+        normal = self.normalizer.normalize_str(" ".join(chunks)).split(" ") if chunks else []
+        parts = dict(zip(chunks, map(self.cut_words, normal), strict=True))
         distinct = list({w for ws in parts.values() for w in ws})
-        ids = {w: np.array(x, "<u4").tobytes() for w, x in zip(distinct, self.merge(distinct))}
+        ids = dict(zip(distinct, self.merge(distinct))) if distinct else {}
         self.words.update((c, b"".join(map(ids.__getitem__, ws))) for c, ws in parts.items())
 
     def chunks(self, text: str) -> list[str]:
@@ -160,8 +176,9 @@ def encode(spark: SparkSession, text: Column, path: str) -> Column:
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
         rows = codec(shared.value)
-        step = 500  # texts whose words are encoded together
-        out = [x for i in range(0, len(texts), step) for x in rows.encode([t or "" for t in texts[i : i + step]])]
+        texts = texts.fillna("")
+        together = texts.str.len().cumsum() // TOGETHER
+        out = [x for _, part in texts.groupby(together.to_numpy()) for x in rows.encode(part.tolist())]
         return pd.Series(out, dtype=object)
 
     return of(text)

@@ -135,6 +135,13 @@ def test_codec_equals_the_library(spark, docs, nothing):
     assert nothing.select(bpe.encode(spark, F.col("text"), path)).count() == 0
 
 
+def test_overlapping_pairs_merge_as_in_the_library():
+    path = tokenizer("word_bpe_49k.json")
+    texts = ["a" * n for n in range(12)] + ["ha" * 500, "!!!!!!!", "aa aaa<|endoftext|>aaaa", "\n", "e\u0301\x1c\u0130"]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in bpe.Codec(bpe.read_definition(path)).encode(texts)]
+    assert ids == [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def brute_fingerprint(text: str | None) -> int:
     own = words(text)
     runs = [b" ".join(own[i : i + 4]) for i in range(max(1, len(own) - 3))] if own else []
