@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: Characters of text whose words are encoded together, but for longer texts.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 22
 
 
 def byte_letters() -> list[str]:
