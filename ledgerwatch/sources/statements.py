@@ -130,11 +130,17 @@ def write_export_files(
     header, so `read_statements(path)` gives every line back with its file.
     `partition_by` may put other per-file columns in front, such as the
     landing time: `path/landed_at=…/export_file=…/`. Mode 'append' adds newly
-    landed files to an existing folder.
+    landed files to an existing folder. A posting is one line of a file, so a
+    line break in a field fails the write.
     """
+
+    def one_line(name: str) -> F.Column:
+        broken = F.raise_error(F.lit(f"line break in {name}: an export file holds one posting per line"))
+        return F.when(F.col(name).rlike("[\\r\\n]"), broken).otherwise(F.col(name))
+
     headed = lines.select(
         *partition_by,
-        *[F.col(name).alias(header) for name, header in zip(STATEMENT_FIELDS, STATEMENT_HEADER)],
+        *[one_line(name).alias(header) for name, header in zip(STATEMENT_FIELDS, STATEMENT_HEADER)],
     )
     (
         headed.repartition("export_file")
