@@ -1,10 +1,9 @@
 """Quality rules for documents: measures of each text, and lines that many documents of a host share.
 
 A line is boilerplate when it stands in many different documents of one host: menus, licence
-notices, reused passages. Copies of a document don't make its lines boilerplate, so documents
-count as different only where the lines around the line differ. Boilerplate lines are removed,
-and a document that loses most of its text to this is rejected. All of it is made of
-built-in expressions, joins and aggregates.
+notices, reused passages. Copies of a document don't make its lines boilerplate, so documents of
+equal text count once. Boilerplate lines are removed, and a document that loses most of its text
+to this is rejected. All of it is made of built-in expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -87,20 +86,16 @@ def measures(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text: str, host: str, keys: dict[str, Column]) -> DataFrame:
-    """A row per line with a word: `keys`, `host` and `line` (hashes), `around` (a hash of the
-    lines before and after it), its characters and its place `at` in the text."""
+    """A row per line with a word: `keys`, `host` and `line` (hashes), its characters and its
+    place `at` in the text."""
 
-    def read(line: Column) -> Column:
+    def read(line: Column, at: Column) -> Column:
         normal = F.xxhash64(F.lower(F.trim(line)))
-        return F.struct(normal.alias("line"), F.length(line).alias("chars"), line.rlike(WORD).alias("worded"))
-
-    def placed(x: Column, i: Column) -> Column:
-        beside = [F.coalesce(F.get(F.col("lines"), j)["line"], F.lit(0)) for j in (i - 1, i + 1)]
-        return F.struct(*(x[c].alias(c) for c in ("line", "chars", "worded")), F.xxhash64(*beside).alias("around"), i.alias("at"))
+        return F.struct(normal.alias("line"), F.length(line).alias("chars"), line.rlike(WORD).alias("worded"), at.alias("at"))
 
     read_lines = F.transform(F.split(F.col(text), "\n"), read)
-    split = docs.select(F.xxhash64(host).alias("host"), *(c.alias(k) for k, c in keys.items()), read_lines.alias("lines"))
-    return split.select("host", *keys, F.inline(F.transform("lines", placed))).filter("worded").drop("worded")
+    split = docs.select(F.xxhash64(host).alias("host"), *(c.alias(k) for k, c in keys.items()), F.inline(read_lines))
+    return split.filter("worded").drop("worded")
 
 
 def _keys(text: str, doc_id: str, host: str) -> dict[str, Column]:
@@ -113,7 +108,7 @@ def boilerplate(
 ) -> DataFrame:
     """Hashes (host, line) of the lines that at least `min_documents` different documents of a
     host and more than `max_share` of its documents hold. Rows without a host form one host."""
-    seen = _lines(docs, text, host, {}).groupBy("host", "line", "around").count()
+    seen = _lines(docs, text, host, {"_content": F.xxhash64(text)}).select("host", "line", "_content").distinct()
     often = seen.groupBy("host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") >= min_documents)
     hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("all"))
     return often.join(hosts, "host").filter(F.col("documents") > max_share * F.col("all")).select("host", "line")
@@ -121,7 +116,7 @@ def boilerplate(
 
 def _losses(docs: DataFrame, doc_id: str, text: str, host: str, limits: dict) -> DataFrame:
     """Per document with boilerplate: its keys, the lines it loses and their characters."""
-    lines = _lines(docs, text, host, _keys(text, doc_id, host)).drop("around")
+    lines = _lines(docs, text, host, _keys(text, doc_id, host))
     lost = lines.join(boilerplate(docs, text, host, **limits), ["host", "line"])
     once = lost.groupBy("_id", "_content", "at").agg(F.first("line").alias("line"), F.first("chars").alias("chars"))
     return once.groupBy("_id", "_content").agg(F.collect_set("line").alias("_lost"), F.sum("chars").alias("_lost_chars"))

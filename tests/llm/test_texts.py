@@ -212,6 +212,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert judged[210]["clean_text"] == rows[-1][1]
 
 
+def test_boilerplate_is_counted_by_documents(spark):
+    own = lambda i: " ".join(f"p{i}w{j}" for j in range(25))
+    notice = "\n".join(f"line {i} of a made-up notice that every page of the test repeats" for i in range(3))
+    rows = [(i, f"{own(i)}\n{notice}\n{own(i + 1000)}", "h") for i in range(30)]
+    rows += [(100 + i, f"{own(i + 2000)}\n{own(i + 3000)}", "h") for i in range(30)]
+    song = "\n".join(f"{own(i + 4000)}\na made-up refrain of one song" for i in range(30))
+    rows.append((200, song, "h"))
+    judged = quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    clean = {r["doc_id"]: r["clean_text"] for r in judged.collect()}
+    assert clean == {i: f"{own(i)}\n{own(i + 1000)}" if i < 30 else t for i, t, _ in rows}
+
+
 def test_classifier_finds_held_out_toxic_texts(spark, nothing):
     rng = np.random.default_rng(2)
     syllables = ["ba", "do", "ki", "mu", "re", "sa", "to", "vi", "wen", "zor"]
