@@ -107,10 +107,11 @@ def boilerplate(
     docs: DataFrame, text: str, host: str, min_documents: int = MIN_DOCUMENTS, max_share: float = MAX_SHARE
 ) -> DataFrame:
     """Hashes (host, line) of the lines that at least `min_documents` different documents of a
-    host and more than `max_share` of its documents hold. Rows without a host form one host."""
-    seen = _lines(docs, text, host, {"_content": F.xxhash64(text)}).select("host", "line", "_content").distinct()
+    host and more than `max_share` of its different documents hold. Rows without a host form one host."""
+    content = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_content")
+    seen = _lines(docs, text, host, {"_content": content}).select("host", "line", "_content").distinct()
     often = seen.groupBy("host", "line").agg(F.count("*").alias("documents")).filter(F.col("documents") >= min_documents)
-    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("all"))
+    hosts = docs.select(F.xxhash64(host).alias("host"), content).distinct().groupBy("host").agg(F.count("*").alias("all"))
     return often.join(hosts, "host").filter(F.col("documents") > max_share * F.col("all")).select("host", "line")
 
 

@@ -224,6 +224,14 @@ def test_boilerplate_is_counted_by_documents(spark):
     assert clean == {i: f"{own(i)}\n{own(i + 1000)}" if i < 30 else t for i, t, _ in rows}
 
 
+def test_copies_do_not_hide_boilerplate(spark):
+    own = lambda i: " ".join(f"p{i}w{j}" for j in range(25))
+    rows = [(i, f"{own(i)}\na made-up notice of the test\n{own(i + 1000)}", "h") for i in range(30)]
+    rows += [(100 + i, own(5000), "h") for i in range(400)]  # copies of one document
+    judged = quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("doc_id < 100")
+    assert {r["doc_id"]: r["clean_text"] for r in judged.collect()} == {i: f"{own(i)}\n{own(i + 1000)}" for i in range(30)}
+
+
 def test_classifier_finds_held_out_toxic_texts(spark, nothing):
     rng = np.random.default_rng(2)
     syllables = ["ba", "do", "ki", "mu", "re", "sa", "to", "vi", "wen", "zor"]
