@@ -320,3 +320,22 @@ def test_language_model_counts_tokens_of_training_texts_only(docs, nothing):
         assert r["base_score"] == pytest.approx(want)
         assert r["score"] < 0 and r["learnt"] == (r["doc_id"] is not None and r["doc_id"] % 3 != 0)
     assert language_model.score(nothing, "doc_id", "text", F.lit(True)).count() == 0
+
+
+def test_scores_do_not_depend_on_sizes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(PROSE.split(), 40)) for _ in range(60)]
+    train, own = [t.encode() for t in texts[:40]], [t.encode() for t in texts]
+    keys = np.unique(language_model.grams(own, language_model.DEPTH)[0])
+    counts = np.zeros(len(keys), np.int64)
+    np.add.at(counts, np.searchsorted(keys, language_model.grams(train, language_model.DEPTH)[0]), 1)
+    chances = language_model.weigh(keys, counts, language_model.DEPTH)
+    # Every size above which data is divided is far exceeded.
+    for name, value in list(vars(language_model).items()):
+        if name.isupper() and isinstance(value, int) and value > 1000:
+            monkeypatch.setattr(language_model, name, 300)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scores = {r["doc_id"]: r["score"] for r in language_model.score(table, "doc_id", "text", F.col("doc_id") < 40).collect()}
+    for i, text in enumerate(own):
+        want = chances[np.searchsorted(keys, language_model.grams([text], language_model.DEPTH)[0])].sum()
+        assert scores[i] == pytest.approx(want, rel=1e-5)
