@@ -27,10 +27,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of smallest id, of each group of near-duplicates. Those without an id all stay."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=4, radius=4)
-    others = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document, that of smallest id, of each group of near-duplicates; one without an id only if none has one."""
+    # Rows are told apart by all of their columns, so only wholly equal ones share a key; of these one stays.
+    columns = [F.col(c) for c in docs.columns]
+    content = F.xxhash64(*columns, *(c.isNull() for c in columns))
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", content.alias("content")))
+    groups = simhash.near_duplicates(keyed, "_key", "text", shingle=4, radius=4)
+    first = groups.select(F.col("component_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
