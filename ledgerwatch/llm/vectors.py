@@ -28,6 +28,8 @@ MAX_SAMPLE = 50_000
 MIN_BEHIND = 10
 #: Rows of a list that one task compares with its queries; longer lists are divided.
 BLOCK = 10_000
+#: Scores that are held at once.
+SCORES = 1_000_000
 
 
 class Centroids:
@@ -147,7 +149,7 @@ def search(
                 near = np.argsort(far, axis=1)[:, :replicas]
                 far = np.take_along_axis(far, near, 1)
                 row, place = np.nonzero((far <= far[:, :1] * border) | (np.arange(far.shape[1]) == 0))
-                yield part.iloc[row].assign(list=near[row, place])[["list", "entry", "vector"]]
+                yield part.iloc[row].assign(list=near[row, place])[["list", "entry", "first", "vector"]]
 
     def route(batches):
         for batch in batches:
@@ -158,7 +160,8 @@ def search(
                 row, place = np.nonzero(np.isfinite(centroids.value.search(points, ratio)))
                 yield part.iloc[row].assign(list=place)[["list", "entry", "vector"]]
 
-    filed = save(entries.select("entry", "vector").mapInPandas(file, "list long, entry long, vector array<double>"), "lists")
+    named = entries.select("entry", F.col("ids")[0].alias("first"), "vector")
+    filed = save(named.mapInPandas(file, "list long, entry long, first long, vector array<double>"), "lists")
     blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     asked = entries.join(asking.select("entry").distinct(), "entry", "left_semi").select("entry", "vector")
     routed = asked.mapInPandas(route, "list long, entry long, vector array<double>").join(blocks, "list")
@@ -167,22 +170,29 @@ def search(
 
     def compare(asks: pd.DataFrame, holds: pd.DataFrame) -> pd.DataFrame:
         if asks.empty or holds.empty:
-            return pd.DataFrame({"query": [], "entry": [], "score": []}).astype({"query": "int64", "entry": "int64"})
+            return pd.DataFrame({"query": [], "entry": [], "first": [], "score": []}).astype({"query": "int64", "entry": "int64", "first": "int64"})
+        holds = holds.sort_values("first")
         held, out = _stack(holds["vector"]), []
-        for i in range(0, len(asks), 1000):
-            points = _stack(asks["vector"].iloc[i : i + 1000])
-            most = min(k + 1, len(held))
-            best = np.argpartition(-(points @ held.T), most - 1, axis=1)[:, :most]
-            row = np.repeat(np.arange(len(points)), most)
-            score = (points[row] * held[best.ravel()]).sum(axis=1)
-            names = asks["entry"].to_numpy()[i + row], holds["entry"].to_numpy()[best.ravel()]
-            out.append(pd.DataFrame({"query": names[0], "entry": names[1], "score": score}))
+        most, step = min(k + 1, len(held)), max(1, SCORES // len(held))
+        for i in range(0, len(asks), step):
+            points = _stack(asks["vector"].iloc[i : i + step])
+            near = points @ held.T
+            last = -np.partition(-near, most - 1, axis=1)[:, most - 1]
+            # All that tie with the last one, however the product was rounded; of these the smallest ids stay.
+            row, place = np.nonzero(near >= (last - 1e-12 * longest * np.linalg.norm(points, axis=1))[:, None])
+            parts = [slice(j, j + (1 << 16)) for j in range(0, len(row), 1 << 16)]
+            score = np.concatenate([(points[row[p]] * held[place[p]]).sum(axis=1) for p in parts])
+            order = np.lexsort((place, -score, row))
+            best = order[np.arange(len(row)) - np.searchsorted(row, row) < most]
+            row, place = row[best], place[best]
+            names = {"query": asks["entry"].to_numpy()[i + row], "entry": holds["entry"].to_numpy()[place]}
+            out.append(pd.DataFrame({**names, "first": holds["first"].to_numpy()[place], "score": score[best]}))
         return pd.concat(out)
 
     pairs = routed.groupBy("list", "block").cogroup(filed.groupBy("list", "block"))
-    hits = pairs.applyInPandas(compare, "query long, entry long, score double")
+    hits = pairs.applyInPandas(compare, "query long, entry long, first long, score double")
     hits = hits.repartition("query").dropDuplicates(["query", "entry"])
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "entry")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     hits = hits.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).drop("n")
     named = hits.join(entries.select("entry", "ids"), "entry").select("query", "score", F.explode("ids").alias("id"))
     order = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), "id")))

@@ -111,3 +111,16 @@ def test_nearest_vectors_reach_the_recall_and_keep_ties_in_order(spark, monkeypa
         assert len(got) == 10
     assert hits >= 0.9 * 10 * len(found)
     assert vectors.search(table.limit(0), F.lit(True), "vec_id", "embedding").count() == 0
+
+
+def test_different_vectors_of_equal_score_are_ranked_by_id(spark):
+    rng = np.random.default_rng(6)
+    points = np.unique(rng.integers(0, 2, (400, 12)), axis=0)[1:]
+    points = points[rng.permutation(len(points))].astype(float)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found: dict[int, list] = {}
+    for r in vectors.search(table, F.col("vec_id") % 20 == 0, "vec_id", "embedding", k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for q, got in found.items():
+        assert got == [i for i in np.lexsort((np.arange(len(points)), -(points @ points[q]))) if i != q][:5]
+    assert sorted(found) == list(range(0, len(points), 20))
