@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, language_model, packing, quality, sharding, simhash, toxicity, vectors, warc
+from ledgerwatch.llm import bpe, language_model, packing, quality, sharding, simhash, toxicity, vectors, warc, web_quality
+from ledgerwatch.llm.common import save
 from ledgerwatch.sources.storage import new_table_dir, read_table
 
 SHARDS = sharding.grid(regions=4, racks=2, shards=2)
@@ -98,3 +99,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score(docs, "doc_id", "text", remainder("doc_id", 7) != 2)
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), *columns)
+
+
+def document_web_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from good ones that aren't held out and from unlabelled text."""
+    texts = save(web_quality.measured(read_table(spark, tables_dir, "documents"), "doc_id", "text"), "text-measures")
+    good = read_table(spark, tables_dir, "labels").filter("quality = 1").filter(remainder("doc_id", 5) != 0)
+    model = web_quality.train(texts, good, "doc_id")
+    held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    scored = texts.select("doc_id", held_out.alias("held_out"), web_quality.scores(F.col("measures"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= web_quality.THRESHOLD).cast("int"))
