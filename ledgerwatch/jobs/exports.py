@@ -134,10 +134,10 @@ checked AS (
 SELECT export_file, line_no, reasons FROM checked WHERE len(reasons) > 0
 """
 
-_TYPED_LINES_WITH_FILE_SQL = TYPED_LINES_SQL.replace("FROM statement_lines", ", export_file, landed_at FROM statement_lines")
+TYPED_LINES_WITH_FILE_SQL = TYPED_LINES_SQL.replace("FROM statement_lines", ", export_file, landed_at FROM statement_lines")
 
 SERVE_RUN_REQUESTS_SQL = f"""
-WITH lines AS ({_TYPED_LINES_WITH_FILE_SQL}),
+WITH lines AS ({TYPED_LINES_WITH_FILE_SQL}),
 req AS (
   SELECT request_id, mode, export_file,
     CASE WHEN mode IS NULL OR mode NOT IN ('monitor', 'all', 'overview') THEN 'bad_mode'

@@ -6,14 +6,14 @@ import os
 
 import pytest
 
-from ledgerwatch.jobs import exports, ledger, tracing
+from ledgerwatch.jobs import exports, ledger, nightly, tracing
 from tests.oracle import assert_same_rows, duck
 
 ORDERED = {"monthly_overview", "preview_alerts"}
 
 
 def _jobs():
-    for module in (ledger, exports, tracing):
+    for module in (ledger, exports, nightly, tracing):
         for name in dir(module):
             if name.endswith("_SQL") and name.lower()[:-4] in dir(module):
                 job = name.lower()[:-4]
