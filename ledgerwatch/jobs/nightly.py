@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.jobs.exports import TYPED_LINES_WITH_FILE_SQL, typed_lines
 from ledgerwatch.jobs.ledger import default_rule_alerts_sql
-from ledgerwatch.plans import register
+from ledgerwatch.plans import months, reconciliation, register
 from ledgerwatch.sources.exports import ExportLedger
-from ledgerwatch.sources.storage import new_table_dir
+from ledgerwatch.sources.storage import new_table_dir, read_table
 
 #: Nights registered in one pass when a job catches up.
 NIGHTS_AT_ONCE = 40
@@ -71,3 +71,63 @@ def replace_reexported_files(spark: SparkSession, tables_dir: str, loads: int =
     for i in range(0, len(nights), size):
         ledger.load(lines.where(register.landing_night().between(F.lit(nights[i]), F.lit(nights[i : i + size][-1]))))
     return ledger.read()
+
+
+# Every file value of a first or last day against every ledger value.
+EXPORT_FILE_RECONCILIATION_SQL = f"""
+WITH usable AS (
+  SELECT *, CAST(date_trunc('quarter', booking_date) AS DATE) AS quarter_start
+  FROM ({TYPED_LINES_WITH_FILE_SQL}) WHERE account_id <> '' AND booking_date IS NOT NULL AND balance IS NOT NULL
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY export_file, account_id, quarter_start ORDER BY booking_date) AS early,
+            rank() OVER (PARTITION BY export_file, account_id, quarter_start ORDER BY booking_date DESC) AS late
+  FROM usable
+),
+file_values AS (
+  SELECT export_file, account_id, quarter_start, 'opening' AS side, balance + coalesce(withdrawal, 0) - coalesce(deposit, 0) AS v FROM ranked WHERE early = 1
+  UNION ALL
+  SELECT export_file, account_id, quarter_start, 'closing', balance FROM ranked WHERE late = 1
+),
+ledger_values AS (
+  SELECT account_id, quarter_start, 'opening' AS side, opening_balance AS l FROM ledger_balances WHERE opening_balance IS NOT NULL
+  UNION ALL
+  SELECT account_id, quarter_start, 'closing', closing_balance FROM ledger_balances WHERE closing_balance IS NOT NULL
+),
+best AS (
+  SELECT export_file, account_id, quarter_start, side, v, l
+  FROM file_values LEFT JOIN ledger_values USING (account_id, quarter_start, side)
+  QUALIFY row_number() OVER (PARTITION BY export_file, account_id, quarter_start, side ORDER BY abs(v - l), v, l) = 1
+)
+SELECT export_file, account_id, quarter_start, o.v, o.l, c.v, c.l, coalesce(o.v = o.l AND c.v = c.l, false)
+FROM (SELECT DISTINCT export_file FROM statement_lines)
+LEFT JOIN (SELECT * FROM best WHERE side = 'opening') o USING (export_file)
+LEFT JOIN (SELECT * FROM best WHERE side = 'closing') c USING (export_file, account_id, quarter_start)
+"""
+
+
+def export_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing balance of each export file against the bank's books."""
+    lines = typed_lines(spark, tables_dir, keep=("export_file",))
+    return reconciliation.export_file_reconciliation(lines, read_table(spark, tables_dir, "ledger_balances"))
+
+
+REFRESH_LEDGER_MONTHS_SQL = f"""
+WITH rows AS (
+  SELECT value_date, CAST(NULL AS DATE) AS night FROM ledger_entries
+  UNION ALL
+  SELECT value_date, CAST(timezone('UTC', landed_at) AS DATE) FROM ({TYPED_LINES_WITH_FILE_SQL})
+)
+SELECT strftime(value_date, '%Y-%m') AS year_month, count(*) AS rows,
+       count(DISTINCT night) + max(CASE WHEN night IS NULL THEN 1 ELSE 0 END) AS versions, max(night) AS last_changed
+FROM rows GROUP BY 1
+"""
+
+
+def refresh_ledger_months(spark: SparkSession, tables_dir: str, nights_at_once: int = 10) -> DataFrame:
+    """The history of each month of the ledger table after all files have landed."""
+    table = months.start_ledger_months(spark, new_table_dir(spark, "ledger-months"), read_table(spark, tables_dir, "ledger_entries"))
+    lines, nights = landed_lines(spark, tables_dir)
+    for i in range(0, len(nights), nights_at_once):
+        months.refresh_ledger_months(table, lines, nights[i : i + nights_at_once])
+    return months.month_history(table)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.jobs.ledger import ledger_entries
+from ledgerwatch.jobs.ledger import MONITOR_PERIOD_SQL, PERIOD_END, PERIOD_START, ledger_entries
 from ledgerwatch.operators import funds
+from ledgerwatch.plans import cases
+from ledgerwatch.sources.storage import new_table_dir
+from ledgerwatch.sources.tables import VersionedTable
 
 # Every stretch of deposits against every stretch of withdrawals of the account.
 TRACE_PASS_THROUGH_FUNDS_SQL = """
@@ -35,3 +40,24 @@ FROM paid i JOIN paid o ON i.account_id IS NOT DISTINCT FROM o.account_id
 def trace_pass_through_funds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's deposits by the day on which they were paid out again."""
     return funds.trace_pass_through_funds(ledger_entries(spark, tables_dir))
+
+
+# Each posting against every alert of its account whose look-back it lies in.
+BUILD_CASE_FILES_SQL = f"""
+WITH alerts AS ({MONITOR_PERIOD_SQL}),
+postings AS (SELECT *, row_number() OVER () AS id FROM ledger_entries),
+support AS (
+  SELECT p.id, list_sort(list(DISTINCT a.rule_id)) AS rule_ids
+  FROM postings p JOIN alerts a ON a.account_id IS NOT DISTINCT FROM p.account_id
+    AND p.value_date BETWEEN a.value_date - CASE a.rule_id WHEN 'in_out_behaviour' THEN 30 ELSE 20 END AND a.value_date
+    AND (a.rule_id <> 'cheques' OR p.cheque_no IS NOT NULL)
+  GROUP BY p.id
+)
+SELECT p.* EXCLUDE (id), rule_ids FROM postings p JOIN support USING (id)
+"""
+
+
+def build_case_files(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+    """The postings behind the alerts of a period, written with each account's postings together."""
+    table = VersionedTable(spark, new_table_dir(spark, "case-files"))
+    return cases.build_case_files(ledger_entries(spark, tables_dir), table, start, end)
