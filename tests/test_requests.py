@@ -64,8 +64,8 @@ def test_catalogue(spark, small_dir):
         specs.schema,
     )
     problems = {tuple(r.problems) for r in validate_rule_specs(bad).collect()}
-    assert ("duplicate_rule_id", "unknown_metric") in problems
-    assert ("duplicate_rule_id", "missing_threshold_count", "negative_window_days", "unknown_transaction_type") in problems
+    of_both = ("duplicate_rule_id", "missing_threshold_count", "negative_window_days", "unknown_metric", "unknown_transaction_type")
+    assert problems == {of_both}
     rules = catalogue_rules(specs)
     assert {r.rule_id for r in rules} >= {"account_balance", "cheques", "in_out_behaviour"}
     ledger = spark.read.parquet(f"{small_dir}/ledger_entries.parquet")
