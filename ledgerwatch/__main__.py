@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 
-from ledgerwatch.plans import commands, monitoring
+from ledgerwatch.plans import commands
 
 USAGE = "usage: python -m ledgerwatch {monitor PATH [DD-MM-YYYY] | all PATH | overview PATH}"
 
@@ -19,18 +19,13 @@ def main(argv: list[str]) -> int:
         return 2
     from pyspark.sql import SparkSession
 
-    # Case-sensitive analysis makes Spark's header check compare export
-    # header names exactly, not only their order and spelling.
-    spark = SparkSession.builder.appName("ledgerwatch").config("spark.sql.caseSensitive", "true").getOrCreate()
+    spark = SparkSession.builder.appName("ledgerwatch").getOrCreate()
     mode, path = argv[0], argv[1]
     try:
         if mode == "monitor":
-            alerts = commands.run_monitor(spark, path, argv[2] if len(argv) > 2 else None)
-            print("alerts:", alerts.count())
+            commands.report_alerts(commands.run_monitor(spark, path, argv[2] if len(argv) > 2 else None), print)
         elif mode == "all":
-            alerts = commands.run_history(spark, path).cache()
-            monitoring.preview_alerts(alerts).show(truncate=False)
-            print("alerts:", alerts.count())
+            commands.report_alerts(commands.run_history(spark, path), print, preview=True)
         else:
             overview = commands.run_overview(spark, path)
             for row in overview.toLocalIterator():

@@ -517,7 +517,7 @@ def publish_ledger_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_alerts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge successive period runs into one alert table keyed by account, day and rule."""
-    table = VersionedTable(spark, new_table_dir(spark, "alerts"))
+    table = tables.open_alert_table(spark, new_table_dir(spark, "alerts"))
     return tables.merge_alert_runs(ledger_entries(spark, tables_dir), table, MERGE_RUNS)
 
 

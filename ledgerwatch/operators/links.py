@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.schema import ACCOUNT, MONEY_SUM, VALUE_DATE
-from ledgerwatch.sources.storage import new_table_dir
-
-
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    path = new_table_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from ledgerwatch.sources.storage import save_table
 
 
 def _movements(ledger: DataFrame, column: str) -> DataFrame:
@@ -39,7 +33,7 @@ def find_transfers(ledger: DataFrame, days: int = 3) -> DataFrame:
 
     If either side could also belong to another one, it links nothing. Repeated rows count once.
     """
-    out, into = _saved(_movements(ledger, "withdrawal"), "withdrawals"), _saved(_movements(ledger, "deposit"), "deposits")
+    out, into = save_table(_movements(ledger, "withdrawal"), "withdrawals"), save_table(_movements(ledger, "deposit"), "deposits")
     left = _matched_once(out, into, -days, 0).select(F.col("account").alias("from_account"), "amount", _days_on(0, days))
     right = _matched_once(into, out, 0, days).select(F.col("account").alias("to_account"), "amount", "day")
     return left.join(right, ["amount", "day"]).where("from_account <> to_account").select("from_account", "to_account", "amount")
@@ -51,14 +45,14 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     In each round every account hands its higher and then its lower neighbours to the lowest one it
     knows, until each group is a star around its lowest account. No account's neighbours are gathered.
     """
-    edges, last = _saved(pairs.select("a", "b").distinct(), "links"), None
+    edges, last = save_table(pairs.select("a", "b").distinct(), "links"), None
     while True:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         higher = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = higher.groupBy("a").agg(F.min("b").alias("low"))
         lower = higher.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = _saved(lower.union(low).distinct(), "links")
+        edges = save_table(lower.union(low).distinct(), "links")
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == last:
             break
@@ -73,7 +67,7 @@ def linked_accounts(ledger: DataFrame, days: int = 3, min_transfers: int = 2) ->
     one group, named after its lowest account. `group_id` is null unless a group holds both accounts.
     """
     transfers = find_transfers(ledger, days).groupBy("from_account", "to_account")
-    transfers = _saved(transfers.agg(F.count("*").alias("transfers"), F.sum("amount").cast(MONEY_SUM).alias("amount")), "transfers")
+    transfers = save_table(transfers.agg(F.count("*").alias("transfers"), F.sum("amount").cast(MONEY_SUM).alias("amount")), "transfers")
     ends = [f("from_account", "to_account").alias(n) for f, n in ((F.least, "a"), (F.greatest, "b"))]
     pairs = transfers.groupBy(*ends).agg(F.sum("transfers").alias("n")).where(F.col("n") >= min_transfers)
     groups = connected_groups(pairs)

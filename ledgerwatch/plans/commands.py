@@ -8,12 +8,14 @@ every line without dropping any, and scores the default rules in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.plans import monitoring
 from ledgerwatch.sources.statements import load_ledger
+from ledgerwatch.sources.storage import save_table
 
 
 def run_monitor(spark: SparkSession, path: str, day_text: str | None = None, today: date | None = None) -> DataFrame:
@@ -34,3 +36,16 @@ def run_history(spark: SparkSession, path: str, today: date | None = None) -> Da
 def run_overview(spark: SparkSession, path: str, today: date | None = None) -> DataFrame:
     """History alerts of the exports per month, every month returned, oldest first."""
     return monitoring.monthly_overview(run_history(spark, path, today))
+
+
+def report_alerts(alerts: DataFrame, say: Callable[[str], object], preview: bool = False) -> DataFrame:
+    """Say how many alerts a run has raised, after the first 20 in key order with `preview`; returns the alerts.
+
+    The alerts are stored first, so the run is computed once.
+    """
+    alerts = save_table(alerts, "alerts")
+    if preview:
+        for row in monitoring.preview_alerts(alerts).collect():
+            say(f"{row.account_id} {row.value_date} {row.rule_id}")
+    say(f"alerts: {alerts.count()}")
+    return alerts

@@ -24,24 +24,31 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Compare each file's header with the whole schema; otherwise Spark compares only columns that a query needs.
+HEADER_CHECK = {"enforceSchema": "false", "columnPruning": "false"}
+
+
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session like `spark` in which Spark's header check compares names exactly, case included.
+
+    Spark compares them as the session that runs a query compares column names. Frames read through
+    this session stay with it, and so do runs that start from them; `spark` itself is left as it is.
+    """
+    strict = spark.newSession()
+    for key, value in spark.conf.getAll.items() - strict.conf.getAll.items():
+        strict.conf.set(key, value)
+    strict.conf.set("spark.sql.caseSensitive", "true")
+    return strict
+
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """Scan export files below `path` into an all-text table with export_file.
 
-    The header of every file must name the nine export columns in order;
-    otherwise the read fails. Names are compared as the session compares
-    column names: exactly when `spark.sql.caseSensitive` is on (the command
-    line turns it on), else ignoring case. `export_file` is the file's name, or the
-    `export_file=` folder when exports are stored partitioned by file.
+    The header of every file must name the nine export columns in order and
+    in the same case; otherwise the read fails. `export_file` is the file's name,
+    or the `export_file=` folder when exports are stored partitioned by file.
     """
-    raw = (
-        spark.read.schema(STATEMENT_SCHEMA)
-        .options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        # Else Spark compares only the names of the columns that a query needs.
-        .option("columnPruning", "false")
-        .csv(path)
-    )
+    raw = exact_names(spark).read.schema(STATEMENT_SCHEMA).options(**CSV_OPTIONS, **HEADER_CHECK).csv(path)
     if "export_file" in raw.columns:
         export_file = F.col("export_file")
     else:

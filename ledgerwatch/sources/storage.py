@@ -37,6 +37,13 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` into a fresh folder and read it back, so that it is computed once and no executor needs to keep it."""
+    path = new_table_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a Parquet table `name` from a warehouse folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.plans.monitoring import monitor_period
 from ledgerwatch.plans.quality import number_lines, split_quarantine
-from ledgerwatch.plans.tables import merge_alerts, publish_ledger_by_month
+from ledgerwatch.plans.tables import merge_alerts, open_alert_table, publish_ledger_by_month
 from ledgerwatch.schema import LEDGER_COLUMNS
 from ledgerwatch.sources.storage import new_table_dir
 from ledgerwatch.sources.tables import VersionedTable
@@ -31,7 +31,7 @@ def test_versioned_table_switches_versions(spark):
 
 def test_merge_is_idempotent_and_keeps_earliest_run(spark, small_dir):
     ledger = spark.read.parquet(os.path.join(small_dir, "ledger_entries.parquet"))
-    table = VersionedTable(spark, new_table_dir(spark, "alerts"))
+    table = open_alert_table(spark, new_table_dir(spark, "alerts"))
     a = monitor_period(ledger, date(2023, 1, 1), date(2023, 6, 30))
     b = monitor_period(ledger, date(2023, 4, 1), date(2023, 12, 31))
     merge_alerts(table, b, date(2023, 4, 1))
