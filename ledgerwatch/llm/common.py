@@ -16,11 +16,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 PARTS = 1024
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
+def save(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write `df` below the session's shared folder and read it back: its lineage ends there,
     and what later jobs read does not depend on any executor staying alive."""
     path = new_table_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

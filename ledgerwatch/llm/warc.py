@@ -46,14 +46,15 @@ def write_archives(pages: DataFrame, path: str, page_id: str, url: str, html: st
 
     Payloads under `min_revisit` bytes are always stored. A null html is an empty payload, a null
     url is left out, and line breaks in urls are percent-encoded. A page without an id is stored
-    in full and never referred to. Other columns are ignored.
+    in full and never referred to. An id may stand for several pages; each has its own record.
+    Other columns are ignored.
     """
     own = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html"))
     own = own.withColumn("bytes", F.octet_length("html")).withColumn("digest", payload_digest(F.col("html")))
     keys = save(own.filter(F.col("id").isNotNull() & (F.col("bytes") >= min_revisit)).select("id", "digest"), "digests")
     shared = keys.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = save(keys.join(shared, "digest").filter("id <> first").select("id", "first").distinct(), "revisits")
-    records = own.join(_sized(revisits), "id", "left")
+    revisits = save(keys.join(shared, "digest").filter("id <> first").select("id", "digest", "first").distinct(), "revisits")
+    records = own.join(_sized(revisits), ["id", "digest"], "left")
 
     revisit = F.col("first").isNotNull()
     block = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
@@ -95,7 +96,7 @@ def _candidates(archives: DataFrame) -> DataFrame:
             yield batch.append_column("at", pa.array(places, pa.int64()))
 
     text = archives.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    return save(text.mapInArrow(measure, "file string, block long, value binary, at long"), "candidates")
+    return save(text.mapInArrow(measure, "file string, block long, value binary, at long"), "candidates", "zstd")
 
 
 def _reachable(runs: DataFrame) -> DataFrame:

@@ -89,6 +89,26 @@ def test_small_payloads_are_always_stored(spark):
     assert {tuple(r) for r in found} == {(1, None), (2, None), (3, None), (4, 3)}
 
 
+def test_pages_that_share_an_id_are_all_kept(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, "b"), (2, None)]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string")
+    path = new_table_dir(spark, "archives")
+    warc.write_archives(pages, path, "page_id", "url", "html")
+    found = warc.read_pages(warc.open_archives(spark, path)).collect()
+    shown = list((r["page_id"], r["record_type"], r["refers_to"], bytes(r["payload"]).decode() if r["payload"] is not None else None) for r in found)
+    assert sorted(shown, key=repr) == sorted(
+        [
+            (1, "response", None, "a"),
+            (2, "revisit", 1, None),
+            (2, "response", None, "b"),
+            (2, "response", None, "b"),
+            (3, "revisit", 2, None),
+            (2, "response", None, ""),
+        ],
+        key=repr,
+    )
+
+
 def test_nearest_vectors_reach_the_recall_and_keep_ties_in_order(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LIST", 60)
     rng = np.random.default_rng(4)
