@@ -35,6 +35,8 @@ GROUP_ROWS = 50_000
 BLOCK = 32 << 20
 #: Bytes of text that are handled at once, and for which the table of grams gets another part.
 CHUNK = 4 << 20
+#: Bytes of text whose grams are counted at once.
+COUNTED = 1 << 20
 
 END = b"\n"
 
@@ -71,6 +73,15 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
 
 
+def _merge(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of distinct ascending keys and their counts as one."""
+    keys, counts = map(np.concatenate, zip(a, b))
+    order = np.argsort(keys, kind="stable")  # quick for two ascending parts
+    keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts, starts)
+
+
 def _last(keys: np.ndarray, size: int) -> np.ndarray:
     """The last `size` bytes of each gram."""
     return keys & np.uint64((1 << 8 * size) - 1)
@@ -226,21 +237,26 @@ def learn(found: DataFrame, depth: int, parts: int) -> DataFrame:
     return result
 
 
-def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in parts of about CHUNK bytes."""
-    ends = np.cumsum([len(t) + 1 for t in texts]) // CHUNK
+def _slices(texts: list[bytes], size: int = CHUNK) -> Iterator[list[bytes]]:
+    """The texts in parts of about `size` bytes."""
+    ends = np.cumsum([len(t) + 1 for t in texts]) // size
     cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
     return (texts[a:b] for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def _count(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of the texts and how often each occurs."""
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for part in _slices(texts):
+    found = []
+    for part in _slices(texts, COUNTED):
         keys = np.sort(grams(part, depth)[0])
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         found.append((keys[starts], np.diff(starts, append=len(keys))))
-    return _add_up(*map(np.concatenate, zip(*found)))
+        # Tables of like size become one, so that few are kept and each gram is moved few times.
+        while len(found) > 1 and len(found[-2][0]) < 2 * len(found[-1][0]):
+            found.append(_merge(found.pop(), found.pop()))
+    while len(found) > 1:
+        found.append(_merge(found.pop(), found.pop()))
+    return found[0] if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
