@@ -139,14 +139,22 @@ def apply_rules(
     verdicts. `limits` go to `boilerplate`.
     """
     keys = _keys(text, doc_id, host)
-    measured = docs.withColumns({"_m": measures(F.col(text)), "_id_": keys["_id"], "_content_": keys["_content"]})
+    own_text = F.col("row")[text]
     own_chars = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "\n", ""))
-    measured = measured.withColumn("_chars", own_chars)
-    same = F.col("_id_").eqNullSafe(F.col("_id")) & (F.col("_content_") == F.col("_content"))
+    # The row travels as one value, so that its columns can have any names.
+    measured = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        measures(F.col(text)).alias("measured"),
+        keys["_id"].alias("id"),
+        keys["_content"].alias("content"),
+        own_chars.alias("chars"),
+    )
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content"))
     joined = measured.join(_losses(docs, doc_id, text, host, limits), same, "left")
-    left = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_lost", F.xxhash64(F.lower(F.trim(x)))))
-    remaining = F.col("_chars") - F.coalesce("_lost_chars", F.lit(0)) >= min_remaining * F.col("_chars")
-    clean_text = F.when(F.col("_lost").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    judged = joined.withColumns({k: F.col("_m")[k] for k in (*MEASURES, "base_failed")})
-    judged = judged.withColumns({"clean_text": clean_text, "kept": ~F.col("_m.base_failed") & remaining})
-    return judged.drop("_m", "_id", "_content", "_id_", "_content_", "_chars", "_lost", "_lost_chars")
+    left = F.filter(F.split(own_text, "\n"), lambda x: ~F.array_contains("_lost", F.xxhash64(F.lower(F.trim(x)))))
+    remaining = F.col("chars") - F.coalesce("_lost_chars", F.lit(0)) >= min_remaining * F.col("chars")
+    found = {k: F.col("measured")[k] for k in (*MEASURES, "base_failed")}
+    found["clean_text"] = F.when(F.col("_lost").isNull(), own_text).otherwise(F.array_join(left, "\n"))
+    found["kept"] = ~F.col("measured.base_failed") & remaining
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in found]
+    return joined.select(*kept, *(value.alias(name) for name, value in found.items()))
