@@ -31,10 +31,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     # Rows are told apart by all of their columns, so only wholly equal ones share a key; of these one stays.
     columns = [F.col(c) for c in docs.columns]
     content = F.xxhash64(*columns, *(c.isNull() for c in columns))
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", content.alias("content")))
-    groups = simhash.near_duplicates(keyed, "_key", "text", shingle=4, radius=4)
-    first = groups.select(F.col("component_id").alias("_key")).distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", content.alias("content")).alias("key")
+    keyed = docs.select(key, "text", F.struct(*columns).alias("row"))
+    groups = simhash.near_duplicates(keyed, "key", "text", shingle=4, radius=4)
+    first = groups.select(F.col("component_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
