@@ -267,6 +267,25 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return coded.indices.to_numpy(), tokens.offsets.to_numpy(), coded.dictionary
 
 
+def _count_words(texts: list[bytes], use: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of the texts and how often each occurs in those to `use`."""
+    codes, ends, words = _words(texts)
+    return words.cast(pa.binary()), np.bincount(codes[np.repeat(use, np.diff(ends))], minlength=len(words))
+
+
+def _count_grams(texts: list[bytes], use: np.ndarray, depth: int, parts: int) -> dict[str, pa.Array]:
+    """For each part of the table of grams, the packed grams of the texts and how often they occur in those to `use`."""
+    own, others = (_count([t for t, x in zip(texts, use) if x == y], depth) for y in (True, False))
+    keys, times = _merge(own, (others[0], np.zeros_like(others[1])))
+    place = _part(keys, parts)
+    order = np.argsort(place, kind="stable")
+    keys, times, place = keys[order], times[order], place[order]
+    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
+    packed = {k: pa.array([v[a:b].tobytes() for a, b in cuts], pa.binary()) for k, v in (("grams", keys), ("times", times))}
+    return {"part": pa.array(place[starts]), **packed}
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
     """Rows whose first column is text, in blocks of about BLOCK bytes, with the words of each text."""
     for batch in batches:
@@ -304,21 +323,16 @@ def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int =
             packed = pa.compress(joined, codec="zstd", asbytes=True)
             yield made(1, texts=pa.array([packed], pa.binary()), n=pa.array([len(joined)]))
 
-            # How often each word and each gram of the block occurs in its training texts.
-            codes, ends, words = _words(texts)
-            times = np.bincount(codes[np.repeat(use, np.diff(ends))], minlength=len(words))
-            yield made(len(words), word=words.cast(pa.binary()), at=pa.array(np.arange(len(words))), n=pa.array(times))
-
-            own, others = ([t for t, x in zip(texts, use) if x == y] for y in (True, False))
-            (keys, times), (more, _) = _count(own, depth), _count(others, depth)
-            keys, times = _add_up(np.concatenate([keys, more]), np.concatenate([times, np.zeros(len(more))]))
-            place = _part(keys, parts)
-            order = np.argsort(place, kind="stable")
-            keys, times, place = keys[order], times[order], place[order]
-            starts = np.flatnonzero(np.diff(place, prepend=-1))
-            cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
-            packed = {k: pa.array([v[a:b].tobytes() for a, b in cuts], pa.binary()) for k, v in (("grams", keys), ("times", times))}
-            yield made(len(cuts), part=pa.array(place[starts]), **packed)
+            del joined, packed
+
+            # How often each word and each gram of the block occurs in its training texts. Each kind is
+            # counted by a function of its own, so that what it needs is free again for the next.
+            words, times = _count_words(texts, use)
+            yield made(len(words), word=words, at=pa.array(np.arange(len(words))), n=pa.array(times))
+            del words, times
+            pieces = _count_grams(texts, use, depth, parts)
+            yield made(len(pieces["part"]), **pieces)
+            del texts, part, pieces
             block += 1
 
     kind = rows.schema["doc_id"].dataType.simpleString()
