@@ -18,6 +18,7 @@ transaction type dated d. The period limits the alerts, not the history read.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -166,7 +167,7 @@ def daily_measures(
     return ledger.where(F.col(VALUE_DATE).isNotNull()).groupBy(*keys, VALUE_DATE).agg(*aggs)
 
 
-def in_out_condition(deposits: Column, withdrawals: Column, ratio: Decimal, amount: Decimal) -> Column:
+def in_out_condition(deposits: Column, withdrawals: Column, ratio: Decimal | Column, amount: Decimal | Column) -> Column:
     """Exact test of deposits / withdrawals >= ratio and deposits + withdrawals >= amount.
 
     The quotient is never formed: for positive withdrawals deposits >= ratio *
@@ -202,18 +203,22 @@ def rule_metrics(rule: RuleSpec, variant: str = "", keys: Sequence[str] = (ACCOU
 
 def rule_condition(rule: RuleSpec, variant: str = "") -> Column:
     """Boolean Column over the rule's metric columns: the rule alerts (never NULL)."""
+    has_row = F.col(measure_name(rule.scope, "rows", variant)) > 0
+    reached = _reached(rule, F.lit(rule.threshold_amount), rule.threshold_ratio, F.lit(rule.threshold_count), variant)
+    return has_row & F.coalesce(reached, F.lit(False))
+
+
+def _reached(rule: RuleSpec, amount: Column, ratio: Decimal | Column, count: Column, variant: str = "") -> Column:
+    """Whether the metric of `rule` reaches the given thresholds; NULL where it has no value."""
 
     def m(measure: str) -> Column:
         return F.col(metric_name(rule, measure, variant))
 
-    has_row = F.col(measure_name(rule.scope, "rows", variant)) > 0
     if rule.metric == MIN_BALANCE:
-        cond = m("min_balance") >= F.lit(rule.threshold_amount)
-    elif rule.metric == TXN_COUNT:
-        cond = m("rows") >= F.lit(rule.threshold_count)
-    else:
-        cond = in_out_condition(m("deposits"), m("withdrawals"), rule.threshold_ratio, rule.threshold_amount)
-    return has_row & F.coalesce(cond, F.lit(False))
+        return m("min_balance") >= amount
+    if rule.metric == TXN_COUNT:
+        return m("rows") >= count
+    return in_out_condition(m("deposits"), m("withdrawals"), ratio, amount)
 
 
 def with_rule_metrics(
@@ -279,8 +284,43 @@ def explode_alerts(flagged: DataFrame, rule_ids: Sequence[str], flag_columns: Se
     return flagged.where(any_flag).select(*keys, VALUE_DATE, F.explode(labels).alias(RULE_ID))
 
 
-#: Rules scored in one pass over the ledger.
-RULES_PER_PASS = 100
+#: Up to so many rules each have an expression of their own in the plan; more are scored as data.
+RULES_IN_PLAN = 100
+#: Kinds of rules (metric, transaction type and look-back) scored in one pass over the ledger.
+KINDS_PER_PASS = 100
+#: Rules as a table. A ratio of this type times a sum of money is still exact.
+RULE_TABLE = "array<struct<rule_id: string, amount: decimal(38,10), ratio: decimal(9,6), count: bigint>>"
+
+
+def _score_as_data(
+    ledger: DataFrame, rules: Sequence[RuleSpec], start: date | None, end: date | None, keys: Sequence[str]
+) -> DataFrame:
+    """`score_rules` with a plan that grows with the kinds of rules only: each kind's metric is computed
+    once, and its rules are a constant table of thresholds that the metric is compared with."""
+    kinds: dict[tuple, list[RuleSpec]] = {}
+    for rule in rules:
+        kinds.setdefault((rule.metric, rule.scope, rule.lookback), []).append(rule)
+    if len(kinds) > KINDS_PER_PASS:
+        groups = list(kinds.values())
+        parts = [sum(groups[i : i + KINDS_PER_PASS], []) for i in range(0, len(groups), KINDS_PER_PASS)]
+        return reduce(DataFrame.union, (_score_as_data(ledger, part, start, end, keys) for part in parts))
+    samples = [group[0] for group in kinds.values()]
+    rows = restrict_dates(ledger, lookback_start(start, rules), end)
+    metrics = with_rule_metrics(daily_measures(rows, samples, keys=keys), samples, keys=keys).where(in_period(start, end))
+
+    def holding(group: list[RuleSpec]) -> Column:
+        text = lambda value: None if value is None else str(value)
+        table = [{"rule_id": r.rule_id, "amount": text(r.threshold_amount), "ratio": text(r.threshold_ratio), "count": r.threshold_count} for r in group]
+        reached = F.filter(F.from_json(F.lit(json.dumps(table)), RULE_TABLE), lambda r: _reached(group[0], r["amount"], r["ratio"], r["count"]))
+        return F.when(F.col(measure_name(group[0].scope, "rows")) > 0, F.transform(reached, lambda r: r["rule_id"]))
+
+    found = F.flatten(F.array_compact(F.array(*map(holding, kinds.values()))))
+    return metrics.select(*keys, VALUE_DATE, F.explode(found).alias(RULE_ID))
+
+
+def _fits_table(rule: RuleSpec) -> bool:
+    amount, ratio = rule.threshold_amount or Decimal(0), rule.threshold_ratio or Decimal(0)
+    return abs(amount) < 10**27 and amount == round(amount, 10) and abs(ratio) < 1000 and ratio == round(ratio, 6)
 
 
 def score_rules(
@@ -295,13 +335,15 @@ def score_rules(
     Earlier history inside the look-back counts; later rows do not matter and
     are not read. An account-day meeting two rules gives two rows. `keys`
     may add columns in front of the account (for example a data scope) that
-    windows are partitioned by as well. More than RULES_PER_PASS rules take several passes,
-    since the plan of a pass grows with its rules.
+    windows are partitioned by as well. Any number of rules can be scored: many are compared as data.
     """
     _check_rules(rules)
-    if len(rules) > RULES_PER_PASS:
-        parts = [rules[i : i + RULES_PER_PASS] for i in range(0, len(rules), RULES_PER_PASS)]
-        return reduce(DataFrame.union, (score_rules(ledger, part, start, end, keys) for part in parts))
+    if len(rules) > RULES_IN_PLAN:
+        # Thresholds with more digits than the table holds keep an expression of their own.
+        many, rest = [r for r in rules if _fits_table(r)], [r for r in rules if not _fits_table(r)]
+        parts = [_score_as_data(ledger, many, start, end, keys)] if many else []
+        parts += [score_rules(ledger, rest[i : i + RULES_IN_PLAN], start, end, keys) for i in range(0, len(rest), RULES_IN_PLAN)]
+        return reduce(DataFrame.union, parts)
     rows = restrict_dates(ledger, lookback_start(start, rules), end)
     metrics = with_rule_metrics(daily_measures(rows, rules, keys=keys), rules, keys=keys)
     flag_columns = [f"_flag{i}" for i in range(len(rules))]

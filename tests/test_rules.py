@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+import random
+import time
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -19,6 +22,7 @@ from ledgerwatch.operators.rules import (
 )
 from ledgerwatch.operators.steps import score_user_rule, split_payments
 from ledgerwatch.plans.monitoring import monitor_date, monitor_history, monthly_overview
+from tests.brute_force import rule_alerts
 from tests.helpers import alert_set, ledger_from_csv
 
 # account,value_date,cheque_no,withdrawal,deposit,balance,expected alerts joined by '+'
@@ -127,11 +131,28 @@ def test_every_rule_of_a_large_catalogue_is_read(spark):
     assert len(catalogue_rules(specs)) == 1001
 
 
-def test_rules_beyond_one_pass_are_scored_too(spark, monkeypatch):
-    monkeypatch.setattr("ledgerwatch.operators.rules.RULES_PER_PASS", 2)
-    ledger = ledger_from_csv(spark, "X,2021-01-04,,,,5.00")
-    rules = [RuleSpec(f"r{i}", TXN_COUNT, threshold_count=1) for i in range(5)]
-    assert score_rules(ledger, rules, date(2021, 1, 1), date(2021, 12, 31)).count() == 5
+def test_a_thousand_rules_are_scored_at_once(spark, monkeypatch):
+    pick = random.Random(9)
+    rows = []
+    for _ in range(60):
+        amounts = (pick.choice([None, Decimal(pick.randint(-3, 9))]) for _ in range(3))
+        rows.append((pick.choice([None, "a"]), date(2021, 1, 1) + timedelta(pick.randint(0, 40)), pick.choice([None, "1"]), *amounts))
+    ledger = ledger_from_csv(spark, "\n".join(",".join("" if v is None else str(v) for v in r) for r in rows))
+    rules = []
+    for i in range(1001):
+        common = {"window_days": pick.choice([None, 0, 3, 20]), "transaction_type": pick.choice([None, "CHQ"])}
+        amount, ratio = Decimal(pick.randint(-300, 900)) / 100, Decimal(pick.randint(-100, 300)) / 100
+        metric = pick.choice([MIN_BALANCE, TXN_COUNT, IN_OUT])
+        if i % 100 == 0:
+            ratio += Decimal("0.00000001")  # more digits than the table of rules holds
+        rules.append(RuleSpec(f"r{i}", metric, threshold_amount=amount, threshold_ratio=ratio, threshold_count=pick.randint(0, 9), **common))
+    start, end = date(2021, 1, 10), date(2021, 2, 5)
+    want = set().union(*(rule_alerts(rows, r, start, end) for r in rules))
+    begun = time.monotonic()
+    assert {tuple(r) for r in score_rules(ledger, rules, start, end).collect()} == want
+    assert time.monotonic() - begun < 60 and len({r for *_, r in want}) > 500
+    monkeypatch.setattr("ledgerwatch.operators.rules.KINDS_PER_PASS", 5)
+    assert {tuple(r) for r in score_rules(ledger, rules, start, end).collect()} == want
 
 
 def test_a_repeated_rule_id_gives_one_row(spark):
