@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.jobs.ledger import MONITOR_PERIOD_SQL, PERIOD_END, PERIOD_START, ledger_entries
 from ledgerwatch.operators import funds, links, patterns
-from ledgerwatch.plans import cases
+from ledgerwatch.plans import cases, masking
 from ledgerwatch.sources.storage import new_table_dir
 from ledgerwatch.sources.tables import VersionedTable
 
@@ -113,3 +114,9 @@ WHERE pays AND since >= 3 AND value_date BETWEEN DATE '{PERIOD_START}' AND DATE
 def flow_pattern_alerts(spark: SparkSession, tables_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
     """Accounts that collect small deposits for days and then pay out a large sum."""
     return patterns.collect_then_pay(ledger_entries(spark, tables_dir), start, end)
+
+
+def mask_ledger(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """A copy of the ledger for work outside the bank; without a `secret` each run takes a new one."""
+    table = VersionedTable(spark, new_table_dir(spark, "masked-ledger"))
+    return masking.mask_ledger(ledger_entries(spark, tables_dir), table, secret or secrets.token_hex(32))
