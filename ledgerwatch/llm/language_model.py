@@ -333,6 +333,7 @@ def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int =
             pieces = _count_grams(texts, use, depth, parts)
             yield made(len(pieces["part"]), **pieces)
             del texts, part, pieces
+            pa.default_memory_pool().release_unused()
             block += 1
 
     kind = rows.schema["doc_id"].dataType.simpleString()
