@@ -2,7 +2,7 @@
 
 Sketches are built per task and merged, so nothing grows with the number of
 rows: an HLL sketch per month, a quantile sketch per account, and a
-Misra-Gries summary per partition for heavy hitters.
+frequent-items summary per partition for heavy hitters.
 """
 
 from __future__ import annotations
