@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.jobs.ledger import MONITOR_PERIOD_SQL, PERIOD_END, PERIOD_START, ledger_entries
 from ledgerwatch.operators import funds, links, patterns
-from ledgerwatch.plans import cases, masking
+from ledgerwatch.plans import cases, forecast, masking
 from ledgerwatch.sources.storage import new_table_dir
 from ledgerwatch.sources.tables import VersionedTable
 
@@ -120,3 +120,8 @@ def mask_ledger(spark: SparkSession, tables_dir: str, secret: str | None = None)
     """A copy of the ledger for work outside the bank; without a `secret` each run takes a new one."""
     table = VersionedTable(spark, new_table_dir(spark, "masked-ledger"))
     return masking.mask_ledger(ledger_entries(spark, tables_dir), table, secret or secrets.token_hex(32))
+
+
+def predict_next_month_alerts(spark: SparkSession, tables_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
+    """The chance that each account active in the month before `month` has an alert in it."""
+    return forecast.forecast_alerts(ledger_entries(spark, tables_dir), month).chances
