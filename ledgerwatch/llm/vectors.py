@@ -3,7 +3,9 @@
 Vectors are divided into lists around centroids, all of about the same length. A vector near the
 border of its list also stands in the next ones. Each query looks for its closest centroids in
 a graph that links every centroid with its neighbours, and searches the lists whose centroids
-are hardly further away than the closest one. Queries and lists meet in blocks, one for each list.
+are not much further away than the closest one. How much further is measured in each run: some
+queries are answered exactly first, and the lists that hold their neighbours show how far to look.
+Queries and lists meet in blocks, one for each list.
 
 The largest inner product is the smallest distance once every vector gets a further component
 that makes all lengths equal, so lists are made by distance.
@@ -26,6 +28,8 @@ LIST = 500
 MAX_SAMPLE = 50_000
 #: Sampled vectors behind each centroid at least.
 MIN_BEHIND = 10
+#: Queries that are answered exactly to find out how far to look.
+TESTED = 200
 #: Rows of a list that one task compares with its queries; longer lists are divided.
 BLOCK = 10_000
 #: Scores that are held at once.
@@ -96,6 +100,37 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def _best(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The rows of the `k` entries of largest score for each test, with every list that they are in."""
+    found = found.sort_values(["test", "score", "entry"], ascending=[True, False, True])
+    new = found["entry"].ne(found["entry"].shift()) | found["test"].ne(found["test"].shift())
+    return found[new.groupby(found["test"]).cumsum() <= k]
+
+
+def exact_neighbours(filed: DataFrame, tests: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The `k` entries of largest inner product with each of a few `tests` (entry, vector) but itself: test (its
+    place), entry, list, score. Reads all of `filed` (list, entry, vector); each task hands back its own best."""
+    points, own = _stack(tests["vector"]), tests["entry"].to_numpy()
+
+    def best(batches):
+        found = []
+        for batch in batches:
+            for i in range(0, len(batch), 4000):
+                part = batch.iloc[i : i + 4000]
+                entry, place = part["entry"].to_numpy(), part["list"].to_numpy()
+                score = np.where(own[:, None] == entry, -np.inf, points @ _stack(part["vector"]).T)
+                # Twice as many rows, since an entry can stand in several lists of one part.
+                near = np.argsort(-score, axis=1)[:, : 2 * k].ravel()
+                test = np.repeat(np.arange(len(own)), len(near) // len(own))
+                rows = pd.DataFrame({"test": test, "entry": entry[near], "list": place[near], "score": score[test, near].round(12)})
+                found = [_best(pd.concat([*found, rows[np.isfinite(rows["score"])]]), k)]
+        yield from found
+
+    found = filed.select("list", "entry", "vector").mapInPandas(best, "test long, entry long, list long, score double")
+    rank = F.dense_rank().over(Window.partitionBy("test").orderBy(F.desc("score"), "entry"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).drop("rank").toPandas()
+
+
 def search(
     base: DataFrame,
     queries: Column,
@@ -104,7 +139,7 @@ def search(
     k: int = 20,
     replicas: int = 2,
     border: float = 1.05,
-    ratio: float = 1.12,
+    recall: float = 0.95,
 ) -> DataFrame:
     """For each row of `base` that fulfils `queries`, the `k` other rows of largest inner product:
     query_id, rank (from 1), `row_id` and score, ties going to the smaller id.
@@ -112,8 +147,9 @@ def search(
     Rows without an id, and vectors that are null, zero or hold a null or non-finite component,
     take no part; neither do vectors of another length than most. Equal vectors are searched
     once: only the `k` + 1 smallest ids of each can be in a result. A vector stands in up to
-    `replicas` lists whose centroids are within `border` times the distance of the closest one;
-    `ratio` does the same for the lists that a query searches, without a limit on their number.
+    `replicas` lists whose centroids are within `border` times the distance of the closest one.
+    A query searches the lists within a ratio that would have found the part `recall` of the true
+    neighbours of TESTED queries, without a limit on their number.
     """
     rows = base.select(F.col(row_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
     rows = save(rows.filter(F.col("id").isNotNull() & _usable(F.col("vector"))).withColumn("entry", F.xxhash64("vector")), "vectors")
@@ -151,19 +187,27 @@ def search(
                 row, place = np.nonzero((far <= far[:, :1] * border) | (np.arange(far.shape[1]) == 0))
                 yield part.iloc[row].assign(list=near[row, place])[["list", "entry", "first", "vector"]]
 
+    def direction(vectors: np.ndarray) -> np.ndarray:
+        return np.column_stack([vectors / np.linalg.norm(vectors, axis=1)[:, None], np.zeros(len(vectors))])
+
     def route(batches):
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.iloc[i : i + 256]
-                points = _stack(part["vector"])
-                points = np.column_stack([points / np.linalg.norm(points, axis=1)[:, None], np.zeros(len(points))])
-                row, place = np.nonzero(np.isfinite(centroids.value.search(points, ratio)))
+                row, place = np.nonzero(np.isfinite(centroids.value.search(direction(_stack(part["vector"])), ratio)))
                 yield part.iloc[row].assign(list=place)[["list", "entry", "vector"]]
 
     named = entries.select("entry", F.col("ids")[0].alias("first"), "vector")
     filed = save(named.mapInPandas(file, "list long, entry long, first long, vector array<double>"), "lists")
     blocks = filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     asked = entries.join(asking.select("entry").distinct(), "entry", "left_semi").select("entry", "vector")
+    ratio, tests = 1.0, asked.orderBy("entry").limit(TESTED).toPandas()
+    if lists > 1 and len(tests):
+        # How much further than the closest centroid that of each true neighbour is, at its nearest list.
+        far = centroids.value.distance(direction(_stack(tests["vector"])))
+        near = exact_neighbours(filed, tests, k)
+        near["ratio"] = far[near["test"], near["list"]] / far[near["test"]].min(axis=1)
+        ratio = float(near.groupby(["test", "entry"])["ratio"].min().quantile(recall)) + 1e-9
     routed = asked.mapInPandas(route, "list long, entry long, vector array<double>").join(blocks, "list")
     routed = routed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     filed = filed.join(blocks, "list").withColumn("block", F.pmod("entry", F.col("blocks")).cast("int")).drop("blocks")

@@ -144,3 +144,13 @@ def test_different_vectors_of_equal_score_are_ranked_by_id(spark):
     for q, got in found.items():
         assert got == [i for i in np.lexsort((np.arange(len(points)), -(points @ points[q]))) if i != q][:5]
     assert sorted(found) == list(range(0, len(points), 20))
+
+
+def test_neighbours_are_found_among_many_lists_of_vectors_without_structure(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST", 50)
+    points = np.random.default_rng(8).normal(size=(2000, 24))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vectors.search(table, F.col("vec_id") % 20 == 0, "vec_id", "embedding").groupBy("query_id").agg(F.collect_list("vec_id"))
+    hits = sum(len(set(np.argsort(-(points @ points[q]))[1:21]) & set(near)) for q, near in found.collect())
+    assert hits >= 0.9 * 20 * 100
