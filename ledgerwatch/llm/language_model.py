@@ -35,8 +35,10 @@ GROUP_ROWS = 50_000
 BLOCK = 32 << 20
 #: Bytes of text that are handled at once, and for which the table of grams gets another part.
 CHUNK = 4 << 20
-#: Bytes of text whose grams are counted at once.
+#: Bytes of text whose grams are counted or looked up at once.
 COUNTED = 1 << 20
+#: Words that a task hands back at once.
+SENT = 1 << 15
 
 END = b"\n"
 
@@ -262,9 +264,20 @@ def _count(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The words of all texts and their ends as places in a list of distinct words, where each text
     starts among them, and that list. Equal texts in equal order always give the same."""
-    tokens = pc.split_pattern(pa.array([t + b" " + END if t else END for t in texts], pa.large_binary()), b" ")
-    coded = tokens.flatten().dictionary_encode()
-    return coded.indices.to_numpy(), tokens.offsets.to_numpy(), coded.dictionary
+    codes, sizes, words, before = [], [np.zeros(1, np.int64)], [], 0
+    for part in _slices(texts):
+        tokens = pc.split_pattern(pa.array([t + b" " + END if t else END for t in part], pa.large_binary()), b" ")
+        coded = tokens.flatten().dictionary_encode()
+        codes.append(coded.indices.to_numpy() + before)
+        sizes.append(np.diff(tokens.offsets.to_numpy()))
+        words.append(coded.dictionary)
+        before += len(coded.dictionary)
+    merged = pa.chunked_array(words, pa.large_binary()).combine_chunks().dictionary_encode()
+    places = merged.indices.to_numpy()
+    codes = np.concatenate([places[c] for c in codes])
+    del tokens, coded
+    pa.default_memory_pool().release_unused()
+    return codes, np.cumsum(np.concatenate(sizes)), merged.dictionary
 
 
 def _count_words(texts: list[bytes], use: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -292,7 +305,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa
         rows = max(1, int(batch.num_rows * BLOCK / max(batch.nbytes, BLOCK)))
         for i in range(0, batch.num_rows, rows):
             part = batch.slice(i, rows)
-            yield [words_of(t) for t in part.column(0).to_pylist()], part
+            yield [words_of(t.as_py()) for t in part.column(0)], part
 
 
 def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int = DEPTH) -> DataFrame:
@@ -328,7 +341,9 @@ def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int =
             # How often each word and each gram of the block occurs in its training texts. Each kind is
             # counted by a function of its own, so that what it needs is free again for the next.
             words, times = _count_words(texts, use)
-            yield made(len(words), word=words, at=pa.array(np.arange(len(words))), n=pa.array(times))
+            for i in range(0, len(words), SENT):
+                some = words[i : i + SENT]
+                yield made(len(some), word=some, at=pa.array(np.arange(i, i + len(some))), n=pa.array(times[i : i + SENT]))
             del words, times
             pieces = _count_grams(texts, use, depth, parts)
             yield made(len(pieces["part"]), **pieces)
@@ -373,22 +388,27 @@ def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int =
         count = words["count"].to_numpy()
         chance = np.log10((count + 1) / (train_tokens + vocabulary + 1))
         codes, ends, _ = _words(texts)
-        n_known = np.add.reduceat((count > 0).astype(np.int64)[codes], ends[:-1])
+        n_known = np.add.reduceat((count > 0)[codes], ends[:-1], dtype=np.int64)
+
+        base_score, n_tokens = np.add.reduceat(chance[codes], ends[:-1]), np.diff(ends).astype(np.int64)
+        del words, count, chance, codes, ends
 
         pieces = known.filter(pc.is_valid(known["grams"]))
         keys, chances = pa.array(_unpack(pieces["grams"], "u8")), _unpack(pieces["chances"], "f4")
         scores = []
-        for part in _slices(texts):
+        for part in _slices(texts, COUNTED):
             own, starts = grams(part, depth)
             scores.append(np.add.reduceat(chances[pc.index_in(pa.array(own), keys).to_numpy()], starts, dtype=np.float64))
         score = np.concatenate(scores)
+        del pieces, keys, chances
+        pa.default_memory_pool().release_unused()
         return pa.table({
             "doc_id": docs["doc_id"],
             "learnt": docs["learnt"],
-            "n_tokens": np.diff(ends).astype(np.int64),
+            "n_tokens": n_tokens,
             "n_known": n_known,
             "train_tokens": np.full(len(score), train_tokens),
-            "base_score": np.add.reduceat(chance[codes], ends[:-1]),
+            "base_score": base_score,
             "score": score,
             "bits_per_byte": -score / np.array([len(t) + 1 for t in texts]) / np.log10(2),
         })
