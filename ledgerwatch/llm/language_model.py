@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import save
+from ledgerwatch.llm.common import batch_rows, save
 
 #: Longest context in bytes.
 DEPTH = 5
@@ -37,6 +37,8 @@ BLOCK = 32 << 20
 CHUNK = 4 << 20
 #: Bytes of text whose grams are counted or looked up at once.
 COUNTED = 1 << 20
+#: Texts that a task receives at once.
+SENT_TEXTS = 1000
 #: Words that a task hands back at once.
 SENT = 1 << 15
 
@@ -299,13 +301,23 @@ def _count_grams(texts: list[bytes], use: np.ndarray, depth: int, parts: int) ->
     return {"part": pa.array(place[starts]), **packed}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
-    """Rows whose first column is text, in blocks of about BLOCK bytes, with the words of each text."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, pa.Array]]:
+    """Rows of text, whether it is learnt from and id, in blocks of about BLOCK bytes: the words of each text, and
+    the other two columns. These are copied, since a column that is kept would keep the texts of its batch."""
+    texts, learnt, ids, size = [], [], [], 0
     for batch in batches:
         rows = max(1, int(batch.num_rows * BLOCK / max(batch.nbytes, BLOCK)))
         for i in range(0, batch.num_rows, rows):
             part = batch.slice(i, rows)
-            yield [words_of(t.as_py()) for t in part.column(0)], part
+            if texts and size + part.nbytes > BLOCK:
+                yield texts, np.concatenate(learnt), pa.concat_arrays(ids)
+                texts, learnt, ids, size = [], [], [], 0
+            texts += [words_of(t.as_py()) for t in part.column(0)]
+            learnt.append(part.column(1).to_numpy(zero_copy_only=False))
+            ids.append(part.column(2).take(pa.array(np.arange(part.num_rows))))
+            size += part.nbytes
+    if texts:
+        yield texts, np.concatenate(learnt), pa.concat_arrays(ids)
 
 
 def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int = DEPTH) -> DataFrame:
@@ -322,16 +334,15 @@ def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
-        for texts, part in _blocks(batches):
-            use = part.column(1).to_numpy(zero_copy_only=False)
-            types = {"doc_id": part.column(2).type, "learnt": pa.bool_(), "at": pa.int64(), "texts": pa.binary(), "word": pa.binary()}
+        for texts, use, ids in _blocks(batches):
+            types = {"doc_id": ids.type, "learnt": pa.bool_(), "at": pa.int64(), "texts": pa.binary(), "word": pa.binary()}
             types |= {"n": pa.int64(), "part": pa.int64(), "grams": pa.binary(), "times": pa.binary()}
 
             def made(size: int, **columns: pa.Array) -> pa.RecordBatch:
                 arrays = [columns[k] if k in columns else pa.nulls(size, t) for k, t in types.items()]
                 return pa.RecordBatch.from_arrays([pa.array(np.full(size, block)), *arrays], ["block", *types])
 
-            yield made(len(texts), doc_id=part.column(2), learnt=part.column(1), at=pa.array(np.arange(len(texts))))
+            yield made(len(texts), doc_id=ids, learnt=pa.array(use), at=pa.array(np.arange(len(texts))))
             joined = END.join(texts)
             packed = pa.compress(joined, codec="zstd", asbytes=True)
             yield made(1, texts=pa.array([packed], pa.binary()), n=pa.array([len(joined)]))
@@ -347,13 +358,14 @@ def score(docs: DataFrame, doc_id: str, text: str, learnt: Column, depth: int =
             del words, times
             pieces = _count_grams(texts, use, depth, parts)
             yield made(len(pieces["part"]), **pieces)
-            del texts, part, pieces
+            del texts, pieces
             pa.default_memory_pool().release_unused()
             block += 1
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"block long, doc_id {kind}, learnt boolean, at long, texts binary, word binary, n long, part long, grams binary, times binary"
-    encoded = save(rows.mapInArrow(encode, schema), "encoded")
+    with batch_rows(docs.sparkSession, SENT_TEXTS):
+        encoded = save(rows.mapInArrow(encode, schema), "encoded")
 
     def add_grams(pieces: pa.Table) -> pa.Table:
         keys, times = _add_up(_unpack(pieces["grams"], "u8"), _unpack(pieces["times"], "i8"))
