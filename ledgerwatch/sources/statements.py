@@ -9,12 +9,21 @@ single projection of built-in expressions that keeps every line.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.formatting import format_account_no, format_amount, format_statement_date
 from ledgerwatch.functions.parsing import clean_account_id, parse_amount, parse_cheque_no, parse_statement_date
 from ledgerwatch.schema import STATEMENT_FIELDS, STATEMENT_HEADER, STATEMENT_SCHEMA
+from ledgerwatch.sources.storage import mounted_path, partition_folder
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -139,21 +148,51 @@ def write_export_files(
     landing time: `path/landed_at=…/export_file=…/`. Mode 'append' adds newly
     landed files to an existing folder. A posting is one line of a file, so a
     line break in a field fails the write.
+
+    Exports are many and small, and Spark's writer spends far more time on creating a file than on
+    its lines. So where `path` is new and on a disk or mount, tasks write the files themselves;
+    they appear all at once when the last one is done.
     """
 
     def one_line(name: str) -> F.Column:
         broken = F.raise_error(F.lit(f"line break in {name}: an export file holds one posting per line"))
         return F.when(F.col(name).rlike("[\\r\\n]"), broken).otherwise(F.col(name))
 
-    headed = lines.select(
-        *partition_by,
-        *[one_line(name).alias(header) for name, header in zip(STATEMENT_FIELDS, STATEMENT_HEADER)],
-    )
-    (
-        headed.repartition("export_file")
-        .write.mode(mode)
-        .partitionBy(*partition_by)
-        .options(**CSV_OPTIONS)
-        .csv(path)
-    )
-
+    fields = [one_line(name).alias(header) for name, header in zip(STATEMENT_FIELDS, STATEMENT_HEADER)]
+    folder = mounted_path(lines.sparkSession, path)
+    if folder is None or os.path.exists(folder) or mode not in ("append", "errorifexists"):
+        headed = lines.select(*partition_by, *fields).repartition("export_file")
+        headed.write.mode(mode).partitionBy(*partition_by).options(**CSV_OPTIONS).csv(path)
+        return
+    unfinished = os.path.join(os.path.dirname(folder), f".{os.path.basename(folder)}-{uuid.uuid4().hex}")
+    os.makedirs(unfinished)
+    keys = [F.col(c).cast("string").alias(c) for c in partition_by]
+    texts = lines.select(*keys, F.to_csv(F.struct(*fields), CSV_OPTIONS).alias("_line"))
+    texts = texts.repartition("export_file").sortWithinPartitions(*partition_by)
+    texts.mapInArrow(partial(_write_sorted_lines, unfinished), "files long").agg(F.sum("files")).collect()
+    os.rename(unfinished, folder)
+
+
+def _write_sorted_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write lines, the last column, into a file for each run of equal values in the others; gives the number of files."""
+    attempt, files = f".{uuid.uuid4().hex}", 0
+    for place, rows in groupby(_placed_lines(batches), key=itemgetter(0)):
+        os.makedirs(into := os.path.join(folder, place), exist_ok=True)
+        with open(os.path.join(into, attempt), "w", encoding="utf-8", newline="") as out:
+            out.write(";".join(STATEMENT_HEADER) + "\n")
+            out.writelines(line + "\n" for _, line in rows)
+        # A task that runs twice replaces its own file.
+        os.replace(os.path.join(into, attempt), os.path.join(into, "part-0.csv"))
+        files += 1
+    yield pa.RecordBatch.from_pydict({"files": [files]})
+
+
+def _placed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """Each line with its `column=value/…` folder."""
+    for batch in batches:
+        *keys, lines = (c.to_pylist() for c in batch.columns)
+        last = folder = None
+        for key, line in zip(zip(*keys), lines):
+            if key != last:
+                last, folder = key, "/".join(map(partition_folder, batch.schema.names, key))
+            yield folder, line
