@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.plans.monitoring import month_bucket
-from ledgerwatch.plans.register import landing_night
+from ledgerwatch.plans.register import landed_between, landing_night
 from ledgerwatch.plans.tables import balanced_by_month
 from ledgerwatch.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from ledgerwatch.sources.tables import PartedTable
@@ -31,16 +31,17 @@ def start_ledger_months(spark: SparkSession, path: str, ledger: DataFrame) -> Pa
 def refresh_ledger_months(table: PartedTable, lines: DataFrame, nights: Sequence[date]) -> list[str | None]:
     """Add the typed `lines` that landed on `nights` to their months and return these; every line counts.
 
-    Only months with new lines are read and replaced, all in one step. Nights that the table already
-    covers are passed over, so a job that was stopped can simply run again.
+    Only months with new lines change, all in one step: a month is replaced once new lines are as many as
+    those it has, and until then they lie beside them. Nights that the table already covers are passed
+    over, so a job that was stopped can simply run again.
     """
-    nights = sorted(n for n in nights if n.isoformat() > table.mark())
+    done = table.mark()
+    nights = sorted(n for n in nights if n.isoformat() > done)
     if not nights:
         return []
     new = lines.withColumns({"landed_on": landing_night(), "year_month": month_bucket()}).where(F.col("landed_on").isin(*nights))
-    new = new.select(MONTHS_SCHEMA.names)
-    months = [r[0] for r in new.select("year_month").distinct().collect()]
-    table.write(balanced_by_month(table.read(months).unionByName(new), *LEDGER_COLUMNS), mark=nights[-1])
+    new = new.where(landed_between(nights[0], nights[-1]))
+    months = table.add(new.select(MONTHS_SCHEMA.names), mark=nights[-1], arrange=lambda rows: balanced_by_month(rows, *LEDGER_COLUMNS))
     table.remove_replaced()
     return months
 

@@ -11,7 +11,7 @@ earliest new value date to the latest one plus the longest look-back.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ def landing_night(landed_at: str = "landed_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(landed_at)) / 86_400_000_000).cast("int"))
 
 
+def landed_between(first: date, last: date, landed_at: str = "landed_at") -> Column:
+    """Whether a landing time lies on the UTC dates `first` to `last`, in a form that lets Parquet skip other rows."""
+    start, end = (F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * 86_400_000_000)) for day in (first, last + timedelta(days=1)))
+    return (F.col(landed_at) >= start) & (F.col(landed_at) < end)
+
+
 def open_register(spark: SparkSession, path: str) -> PartedTable:
     return PartedTable(spark, path, REGISTER_SCHEMA, "year_month")
 

@@ -64,3 +64,18 @@ def test_a_write_without_its_list_changes_nothing(spark, job, monkeypatch):
     assert sorted(map(repr, table.read().collect())) == before
     refresh_ledger_months(table, lines, nights)
     assert table.read().count() == 7
+
+
+def test_a_few_new_lines_leave_the_lines_of_a_large_month_as_they_are(spark):
+    path = new_table_dir(spark, "months")
+    table = start_ledger_months(spark, path, ledger_from_csv(spark, "\n".join(f"a,2025-04-{day},,1,,1" for day in range(10, 18))))
+    before = stored(path)
+    landed = [f"2025-05-0{i}" for i in range(1, 9)]
+    lines = ledger_from_csv(spark, "b,2025-04-20,,2,,1")
+    lines = lines.withColumn("landed_at", F.explode(F.array(*(F.lit(f"{night} 00:00:00").cast("timestamp") for night in landed))))
+    for i, night in enumerate(landed, 1):
+        assert before <= stored(path)  # fewer lines than the month had leave its file in place
+        assert refresh_ledger_months(table, lines, [date.fromisoformat(night)]) == ["2025-04"]
+        assert table.read().count() == 8 + i
+    assert len(stored(path)) == 1 and not before & stored(path)  # as many new lines as it had: replaced
+    assert [tuple(r) for r in month_history(table).collect()] == [("2025-04", 16, 9, date(2025, 5, 8))]
