@@ -14,18 +14,27 @@ def _movements(ledger: DataFrame, column: str) -> DataFrame:
     return rows.select(F.col(ACCOUNT).alias("account"), F.col(column).alias("amount"), F.col(VALUE_DATE).alias("day")).distinct()
 
 
+def _days(first: int, last: int) -> Column:
+    return F.array(*(F.date_add("day", i) for i in range(first, last + 1)))
+
+
 def _days_on(first: int, last: int) -> Column:
-    return F.explode(F.array(*(F.date_add("day", i) for i in range(first, last + 1)))).alias("day")
+    return F.explode(_days(first, last)).alias("day")
 
 
 def _matched_once(side: DataFrame, other: DataFrame, first: int, last: int) -> DataFrame:
     """Rows of `side` with exactly one match: a row of `other` with the amount, on another account, that
     lies `first` to `last` days before. Matches are counted per amount and day, never listed, so an amount
-    that is very common costs no more than its number of days."""
-    own = other.select("account", "amount", _days_on(first, last)).groupBy("account", "amount", "day").agg(F.count("*").alias("own"))
-    every = own.groupBy("amount", "day").agg(F.sum("own").alias("every"))
-    counted = side.join(every, ["amount", "day"]).join(own, ["account", "amount", "day"], "left")
-    return counted.where(F.col("every") - F.coalesce("own", F.lit(0)) == 1).select("account", "amount", "day")
+    that is very common costs no more than its number of days.
+
+    Both sides are first brought together by account and amount, each row once; the days that it reaches
+    are listed where it then is."""
+    every = other.select("amount", _days_on(first, last)).groupBy("amount", "day").agg(F.count("*").alias("every"))
+    both = side.withColumn("asks", F.lit(True)).union(other.withColumn("asks", F.lit(False))).repartition("account", "amount")
+    reached = F.when(F.col("asks"), _days(0, 0)).otherwise(_days(first, last))
+    days = both.select("account", "amount", "asks", F.explode(reached).alias("day")).groupBy("account", "amount", "day")
+    own = days.agg(F.max("asks").alias("asks"), F.count_if(~F.col("asks")).alias("own")).where("asks")
+    return own.join(every, ["amount", "day"]).where("every - own = 1").select("account", "amount", "day")
 
 
 def find_transfers(ledger: DataFrame, days: int = 3) -> DataFrame:

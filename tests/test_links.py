@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.links import connected_groups, linked_accounts
+from ledgerwatch.operators.links import _matched_once, connected_groups, linked_accounts
 from ledgerwatch.operators.patterns import Step, flow_pattern_alerts
 from tests.helpers import ledger_from_csv
 
@@ -109,3 +110,11 @@ def test_impossible_steps_are_refused():
     for days in ((0, 1), (3, 2)):
         with pytest.raises(ValueError):
             Step("true", *days)
+
+
+def test_movements_are_brought_together_before_the_days_they_reach_are_listed(spark):
+    rows = [("A", FIRST, 5), ("B", FIRST + timedelta(days=1), 5)]
+    side, other = (spark.createDataFrame([r], "account string, day date, amount int").select("account", "amount", "day") for r in rows)
+    matched = _matched_once(side, other, -3, 0)
+    assert [tuple(r) for r in matched.collect()] == [("A", 5, FIRST)]
+    assert not re.search(r"hashpartitioning\(account#\d+, amount#\d+, day#", matched._jdf.queryExecution().executedPlan().toString())
