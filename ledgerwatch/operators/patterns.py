@@ -41,7 +41,8 @@ def flow_pattern_alerts(
 
     After each step every day knows the earliest start of a run that ends there. The next step takes it from
     the day before its own first day, which lies in the same unbroken stretch of days that meet its
-    condition, so one window per step finds it.
+    condition. Stretches are numbered in order, so the greatest number and the earliest start belong together,
+    and every window has the same days in the same order: they are sorted once, however many steps there are.
     """
     if not steps:
         raise ValueError("a pattern needs at least one step")
@@ -54,8 +55,10 @@ def flow_pattern_alerts(
         opened = F.col(VALUE_DATE) if i == 0 else F.lag("_started").over(order)
         days = days.withColumns({"_opened": F.when(F.col(f"_met{i}"), opened), "_stretch": F.count_if(~F.col(f"_met{i}")).over(order)})
         first = Window.unboundedPreceding if step.at_most is None else 1 - step.at_most
-        stretch = Window.partitionBy(ACCOUNT, "_stretch").orderBy(VALUE_DATE).rowsBetween(first, 1 - step.at_least)
-        days = days.withColumn("_started", F.when(F.col(f"_met{i}"), F.min("_opened").over(stretch)))
+        start_of = F.when(F.col("_opened").isNotNull(), F.struct("_stretch", (-F.unix_date("_opened")).alias("back")))
+        days = days.withColumn("_last", F.max(start_of).over(order.rowsBetween(first, 1 - step.at_least)))
+        same = F.col(f"_met{i}") & (F.col("_last._stretch") == F.col("_stretch"))
+        days = days.withColumn("_started", F.when(same, F.date_from_unix_date(-F.col("_last.back"))))
     found = days.where(F.col("_started").isNotNull() & in_period(start, end))
     return found.select(ACCOUNT, VALUE_DATE, F.lit(rule_id).alias(RULE_ID), F.col("_started").alias("started_on"))
 

@@ -112,6 +112,13 @@ def test_impossible_steps_are_refused():
             Step("true", *days)
 
 
+def test_further_steps_of_a_pattern_sort_the_days_only_once(spark):
+    ledger = ledger_from_csv(spark, "A,2024-01-01,,,1,1")
+    steps = [Step("rows > 0", at_most=None), Step("rows > 1"), Step("rows > 2", at_most=3)]
+    found = flow_pattern_alerts(ledger, "mine", {"rows": F.count("*")}, steps, FIRST, FIRST)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_movements_are_brought_together_before_the_days_they_reach_are_listed(spark):
     rows = [("A", FIRST, 5), ("B", FIRST + timedelta(days=1), 5)]
     side, other = (spark.createDataFrame([r], "account string, day date, amount int").select("account", "amount", "day") for r in rows)
