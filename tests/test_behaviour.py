@@ -160,3 +160,10 @@ def test_dormant_reactivations_boundaries(spark):
     ]
     got = [(r.account_id, r.value_date, r.gap_days) for r in dormant_reactivations(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()]
     assert got == [("a", d0 + timedelta(days=180), 180)]
+
+
+def test_balances_stay_where_they_are_counted_when_postings_look_them_up(spark, tmp_path):
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(str(tmp_path / "ledger"))
+    found = balance_continuity_check(spark.read.parquet(str(tmp_path / "ledger")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len([x for x in plan.splitlines() if "Exchange" in x and "_balance#" in x and "implied" not in x]) == 1
