@@ -14,6 +14,9 @@ from ledgerwatch.sources.tables import VersionedTable
 #: A word is kept if rows of at least so many accounts have it.
 MIN_ACCOUNTS = 10
 
+#: Words sent to every task at most, so that their many uses aren't counted by account.
+FREQUENT_WORDS = 10_000
+
 
 def pseudonym(column: str, secret: str) -> Column:
     """The HMAC-SHA256 of a text under `secret`, in hex; texts of different columns have different ones. NULL stays NULL.
@@ -27,6 +30,20 @@ def pseudonym(column: str, secret: str) -> Column:
     return F.sha2(F.concat(outer, digest), 256)
 
 
+def common_words(seen: DataFrame, min_accounts: int) -> DataFrame:
+    """The words that at least `min_accounts` accounts have, from one row (account, word) for each use.
+
+    Accounts fall into 64 places by their hash, and a word that is seen in enough places surely has enough
+    accounts. That takes one number for each word. Only uses of other words are counted account by account.
+    """
+    place = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({ACCOUNT}), 64) as int))")
+    places = seen.groupBy("word").agg(F.bit_or(place).alias("places"), F.count("*").alias("uses"))
+    sure = places.where(F.bit_count("places") >= min_accounts).orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS)
+    sure = save_table(sure.select("word"), "frequent-words")
+    others = seen.join(F.broadcast(sure), "word", "left_anti").select(ACCOUNT, "word").distinct()
+    return sure.union(others.groupBy("word").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_accounts).select("word"))
+
+
 def mask_details(ledger: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """`ledger` with every word of `details` replaced by 'x' that has a digit or that rows of fewer than
     `min_accounts` accounts have. A word is a run of anything but spaces, and spaces stay as they are.
@@ -37,10 +54,10 @@ def mask_details(ledger: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFra
     text = F.sha2("details", 256)
     words = F.array_distinct(F.split("details", " "))
     seen = ledger.where(F.col(ACCOUNT).isNotNull()).select(ACCOUNT, F.explode(words).alias("word")).where(~F.col("word").rlike(r"\p{Nd}"))
-    common = seen.distinct().groupBy("word").agg(F.count("*").alias("accounts")).where(F.col("accounts") >= min_accounts)
-    parts = ledger.where("details is not null").select(text.alias("text"), "details").dropDuplicates(["text"])
+    common = common_words(seen, min_accounts).withColumn("common", F.lit(True))
+    parts = ledger.where("details is not null").select("details").distinct().select(text.alias("text"), "details")
     parts = parts.select("text", F.posexplode(F.split("details", " ")).alias("at", "word"))
-    kept = F.when(F.col("accounts").isNotNull() | (F.col("word") == ""), F.col("word")).otherwise("x")
+    kept = F.when(F.col("common").isNotNull() | (F.col("word") == ""), F.col("word")).otherwise("x")
     parts = parts.join(common, "word", "left").groupBy("text").agg(F.sort_array(F.collect_list(F.struct("at", kept.alias("word")))).alias("words"))
     masked = parts.select("text", F.array_join(F.transform("words", lambda w: w["word"]), " ").alias("masked"))
     joined = ledger.withColumn("text", text).join(save_table(masked, "masked-texts"), "text", "left")

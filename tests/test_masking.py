@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.jobs.tracing import mask_ledger
-from ledgerwatch.plans.masking import mask_details, pseudonym
+from ledgerwatch.plans import masking
+from ledgerwatch.plans.masking import common_words, mask_details, pseudonym
 from ledgerwatch.plans.monitoring import monitor_history
 
 
@@ -52,3 +53,20 @@ def test_common_words_stay(spark):
     ledger = spark.createDataFrame(rows, "account_id string, details string")
     got = Counter(r["details"] for r in mask_details(ledger, 10).select(F.col("details")).collect())
     assert got == {"paid  to x shop": 10, "x ": 1, None: 1}
+
+
+@pytest.mark.parametrize("frequent", [0, 1, 10_000])
+def test_accounts_of_a_word_are_counted_exactly(spark, monkeypatch, frequent):
+    monkeypatch.setattr(masking, "FREQUENT_WORDS", frequent)
+    # Word i is used twice by each of i accounts, so some words have accounts that share a place.
+    uses = spark.createDataFrame([(str(a), str(i)) for i in range(40) for a in range(i) for _ in range(2)], "account_id string, word string")
+    assert sorted(int(r[0]) for r in common_words(uses, 10).collect()) == list(range(10, 40))
+
+
+def test_frequent_words_are_not_counted_by_account(spark):
+    # 50,000 accounts have one word, so counting them by account would bring as many rows together.
+    uses = spark.range(50_000).selectExpr("cast(id as string) as account_id", "if(id >= 0, 'paid', 'x') as word")
+    found = common_words(uses, 10)
+    assert [r[0] for r in found.collect()] == ["paid"]
+    # Uses of frequent words are left out before rows are brought together by account.
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
